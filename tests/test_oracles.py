@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import candidates, metrics, similarity
+from shelfwise.operators import candidates, features, metrics, prepare, profile, similarity, training
 from shelfwise.plans import recommend
 from tests.oracle import assert_same
 
@@ -33,6 +33,53 @@ CASES = {
 }
 
 
+
+CASES.update(
+    {
+        "trailing_window": (prepare.run_trailing_window, prepare.TRAILING_WINDOW_SQL),
+        "user_activity": (prepare.run_user_activity, prepare.USER_ACTIVITY_SQL),
+        "user_segments": (prepare.run_user_segments, prepare.USER_SEGMENTS_SQL),
+        "stratum_quotas": (prepare.run_stratum_quotas, prepare.STRATUM_QUOTAS_SQL),
+        "active_cohort": (prepare.run_active_cohort, prepare.ACTIVE_COHORT_SQL),
+        "temporal_split": (prepare.run_temporal_split, prepare.TEMPORAL_SPLIT_SQL),
+        "item_filter": (prepare.run_item_filter, prepare.ITEM_FILTER_SQL),
+        "ground_truth": (prepare.run_ground_truth, prepare.GROUND_TRUTH_SQL),
+        "interaction_matrix": (prepare.run_interaction_matrix, prepare.INTERACTION_MATRIX_SQL),
+        "dense_id_index": (prepare.run_dense_id_index, prepare.DENSE_ID_INDEX_SQL),
+        "dataset_manifest": (prepare.run_dataset_manifest, prepare.DATASET_MANIFEST_SQL),
+        "dataset_summary": (profile.run_dataset_summary, profile.DATASET_SUMMARY_SQL),
+        "daily_volume": (profile.run_daily_volume, profile.DAILY_VOLUME_SQL),
+        "iso_week_volume": (profile.run_iso_week_volume, profile.ISO_WEEK_VOLUME_SQL),
+        "activity_histogram": (profile.run_activity_histogram, profile.ACTIVITY_HISTOGRAM_SQL),
+        "top_categories": (profile.run_top_categories, profile.TOP_CATEGORIES_SQL),
+        "user_behavior": (profile.run_user_behavior, profile.USER_BEHAVIOR_SQL),
+        "weekly_activity": (profile.run_weekly_activity, profile.WEEKLY_ACTIVITY_SQL),
+        "purchase_distribution": (profile.run_purchase_distribution, profile.PURCHASE_DISTRIBUTION_SQL),
+    }
+)
+
+
+CASES.update(
+    {
+        "user_features": (features.run_user_features, features.USER_FEATURES_SQL),
+        "item_features": (features.run_item_features, features.ITEM_FEATURES_SQL),
+        "purchase_history": (features.run_purchase_history, features.PURCHASE_HISTORY_SQL),
+        "repeat_features": (features.run_repeat_features, features.REPEAT_FEATURES_SQL),
+        "category_match": (features.run_category_match, features.CATEGORY_MATCH_SQL),
+        "price_affinity": (features.run_price_affinity, features.PRICE_AFFINITY_SQL),
+        "label_candidates": (training.run_label_candidates, training.LABEL_CANDIDATES_SQL),
+        "label_distribution": (training.run_label_distribution, training.LABEL_DISTRIBUTION_SQL),
+        "user_label_stats": (training.run_user_label_stats, training.USER_LABEL_STATS_SQL),
+        "item_label_stats": (training.run_item_label_stats, training.ITEM_LABEL_STATS_SQL),
+        "compare_splits": (training.run_compare_splits, training.COMPARE_SPLITS_SQL),
+        "class_weights": (training.run_class_weights, training.CLASS_WEIGHTS_SQL),
+        "query_groups": (training.run_query_groups, training.QUERY_GROUPS_SQL),
+        "fit_imputer": (training.run_fit_imputer, training.FIT_IMPUTER_SQL),
+        "ordinal_codes": (training.run_ordinal_codes, training.ORDINAL_CODES_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
