@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import candidates, features, metrics, prepare, profile, similarity, training
+from shelfwise.operators import candidates, ensemble, features, metrics, prepare, profile, similarity, training
 from shelfwise.plans import recommend
 from tests.oracle import assert_same
 
@@ -80,6 +80,18 @@ CASES.update(
 )
 
 
+CASES.update(
+    {
+        "align_predictions": (ensemble.run_align_predictions, ensemble.ALIGN_PREDICTIONS_SQL),
+        "minmax_scores": (ensemble.run_minmax_scores, ensemble.MINMAX_SCORES_SQL),
+        "weighted_blend": (ensemble.run_weighted_blend, ensemble.WEIGHTED_BLEND_SQL),
+        "borda_fusion": (ensemble.run_borda_fusion, ensemble.BORDA_FUSION_SQL),
+        "reciprocal_rank_fusion": (ensemble.run_reciprocal_rank_fusion, ensemble.RECIPROCAL_RANK_FUSION_SQL),
+        "submission_file": (ensemble.run_submission_file, ensemble.SUBMISSION_FILE_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
