@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import candidates, ensemble, features, metrics, prepare, profile, similarity, training
+from shelfwise.operators import candidates, ensemble, features, images, text, metrics, prepare, profile, similarity, training
 from shelfwise.plans import recommend
 from tests.oracle import assert_same
 
@@ -92,6 +92,21 @@ CASES.update(
 )
 
 
+CASES.update(
+    {
+        "text_corpus": (text.run_text_corpus, text.TEXT_CORPUS_SQL),
+        "category_encoding": (text.run_category_encoding, text.CATEGORY_ENCODING_SQL),
+        "user_text_profiles": (text.run_user_text_profiles, text.USER_TEXT_PROFILES_SQL),
+        "text_match": (text.run_text_match, text.TEXT_MATCH_SQL),
+        "text_candidates": (text.run_text_candidates, text.TEXT_CANDIDATES_SQL),
+        "semantic_diversity": (text.run_semantic_diversity, text.SEMANTIC_DIVERSITY_SQL),
+        "image_catalog": (images.run_image_catalog, images.IMAGE_CATALOG_SQL),
+        "fill_missing_vectors": (images.run_fill_missing_vectors, images.FILL_MISSING_VECTORS_SQL),
+        "image_features": (images.run_image_features, images.IMAGE_FEATURES_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
