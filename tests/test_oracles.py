@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import candidates, ensemble, features, images, text, metrics, prepare, profile, similarity, training
+from shelfwise.operators import sequences, candidates, collaborative, ensemble, features, images, text, metrics, prepare, profile, similarity, training
 from shelfwise.plans import recommend
 from tests.oracle import assert_same
 
@@ -107,6 +107,27 @@ CASES.update(
 )
 
 
+CASES.update(
+    {
+        "popularity_scorer": (collaborative.run_popularity_scorer, collaborative.POPULARITY_SCORER_SQL),
+        "user_cf_scorer": (collaborative.run_user_cf_scorer, collaborative.USER_CF_SCORER_SQL),
+        "user_cf_weighted": (collaborative.run_user_cf_weighted, collaborative.USER_CF_WEIGHTED_SQL),
+        "item_cf_scorer": (collaborative.run_item_cf_scorer, collaborative.ITEM_CF_SCORER_SQL),
+        "item_cf_weighted": (collaborative.run_item_cf_weighted, collaborative.ITEM_CF_WEIGHTED_SQL),
+    }
+)
+
+
+CASES.update(
+    {
+        "sequence_cohort": (sequences.run_sequence_cohort, sequences.SEQUENCE_COHORT_SQL),
+        "item_vocabulary": (sequences.run_item_vocabulary, sequences.ITEM_VOCABULARY_SQL),
+        "user_sequences": (sequences.run_user_sequences, sequences.USER_SEQUENCES_SQL),
+        "scoring_context": (sequences.run_scoring_context, sequences.SCORING_CONTEXT_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):

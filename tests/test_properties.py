@@ -136,3 +136,80 @@ def test_horizon_dates(spark, ctx):
     h = horizon(ctx.purchases)
     assert (h.max_date - h.train_end).days == 8
     assert h.as_of <= h.train_end
+
+
+def test_svd_scorer_matches_numpy(spark, sf001, ctx):
+    from shelfwise.operators import collaborative
+    from shelfwise.operators.features import candidate_pairs
+
+    got = collaborative.svd_scorer(candidate_pairs(ctx.model_scores), ctx.train).toPandas()
+    counts = duckdb_result(
+        "SELECT customer_id, article_id, count(*) AS c FROM purchases "
+        "WHERE t_dat <= (SELECT max(t_dat) - 8 FROM purchases) GROUP BY 1, 2",
+        sf001,
+    )
+    users = sorted(counts.customer_id.unique())
+    items = sorted(counts.article_id.unique())
+    ui = {u: i for i, u in enumerate(users)}
+    ii = {a: i for i, a in enumerate(items)}
+    m = np.zeros((len(users), len(items)))
+    for r in counts.itertuples(index=False):
+        m[ui[r.customer_id], ii[r.article_id]] = r.c
+    u, s, vt = np.linalg.svd(m, full_matrices=False)
+    k = min(50, len(s))
+    approx = (u[:, :k] * s[:k]) @ vt[:k]
+    for r in got.itertuples(index=False):
+        want = approx[ui[r.customer_id], ii[r.article_id]] if r.customer_id in ui and r.article_id in ii else 0.0
+        assert math.isclose(r.score, want, rel_tol=1e-4, abs_tol=1e-6), (r, want)
+
+
+def test_masked_sequences_laws(spark, ctx):
+    from shelfwise.operators import sequences
+
+    cohort = sequences.sequence_cohort(ctx.model_scores)
+    vocab = sequences.item_vocabulary(ctx.purchases, cohort)
+    seqs = sequences.user_sequences(ctx.train, cohort, vocab)
+    n_vocab = vocab.count()
+    a = sequences.masked_sequences(seqs, n_vocab, seed=7).collect()
+    b = sequences.masked_sequences(seqs.repartition(5), n_vocab, seed=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    originals = {r.customer_id: [0] * (100 - len(r.tokens)) + list(r.tokens) for r in seqs.collect()}
+    chosen = real = 0
+    for r in a:
+        orig = originals[r.customer_id]
+        assert len(r.input_ids) == len(r.labels) == 100
+        for x, inp, lab in zip(orig, r.input_ids, r.labels):
+            if x == 0:
+                assert lab == -100 and inp == 0
+                continue
+            real += 1
+            if lab == -100:
+                assert inp == x
+            else:
+                chosen += 1
+                assert lab == x and (inp in (1, x) or 3 <= inp < 3 + n_vocab)
+    assert real > 0 and 0.05 < chosen / real < 0.3
+
+
+def test_nmf_loss_falls(spark, ctx):
+    from shelfwise.operators import collaborative
+
+    def loss(iters):
+        w, h = collaborative.fit_nmf(ctx.train, rank=8, iters=iters)
+        wp = {r.customer_id: np.asarray(r.x) for r in w.collect()}
+        hp = {r.article_id: np.asarray(r.x) for r in h.collect()}
+        counts = {
+            (r.customer_id, r.article_id): r.purchase_count
+            for r in collaborative.purchase_counts(ctx.train).collect()
+        }
+        total = 0.0
+        hmat = np.vstack(list(hp.values()))
+        for u, wu in wp.items():
+            row = wu @ hmat.T
+            total += float(np.sum(row**2))
+        for (u, a), c in counts.items():
+            pred = float(wp[u] @ hp[a])
+            total += (c - pred) ** 2 - pred**2
+        return total
+
+    assert loss(12) < loss(2)
