@@ -1,11 +1,13 @@
 """Stage tables and report files.
 
 A stage table is written once per set of parameters and reused afterwards.
-Each write goes to a fresh attempt folder inside the stage folder; Spark's
-``_SUCCESS`` marker tells a finished attempt from one that died half-way. A
-restart lists the finished attempts (with the ``binaryFile`` source, which
-sees empty files too) and reads one of them, so no row is lost or written
-twice and nothing an earlier run wrote is deleted.
+Each write goes to a fresh attempt folder inside the stage folder. Only
+after the data write has committed is a small ``done-<attempt>`` marker
+table written beside it, so a marker proves a finished attempt while an
+attempt that died half-way has none. A restart lists the markers (file
+listing skips names that start with ``_``, so Spark's own ``_SUCCESS``
+files cannot serve) and reads a finished attempt: no row is lost or
+written twice, and nothing an earlier run wrote is deleted.
 """
 
 from __future__ import annotations
@@ -27,12 +29,20 @@ def stage_folder(spark: SparkSession, name: str, params: dict | None = None, roo
 
 
 def finished_attempts(spark: SparkSession, folder: str) -> list[str]:
-    """Attempt folders of ``folder`` that carry a ``_SUCCESS`` marker, sorted."""
+    """Attempt folders of ``folder`` whose completion marker exists, sorted."""
     try:
-        markers = spark.read.format("binaryFile").load(f"{folder}/*/_SUCCESS").select("path").collect()
+        markers = spark.read.format("binaryFile").load(f"{folder}/done-*").select("path").collect()
     except AnalysisException:
         return []
-    return sorted(r.path.rsplit("/", 1)[0] for r in markers)
+    tags = {r.path.rstrip("/").rsplit("/", 2)[-2].removeprefix("done-") for r in markers}
+    base = folder.rstrip("/")
+    return sorted(f"{base}/attempt-{t}" for t in tags)
+
+
+def _mark_done(spark: SparkSession, folder: str, tag: str) -> None:
+    spark.createDataFrame([(tag,)], "attempt string").coalesce(1).write.mode("errorifexists").json(
+        f"{folder.rstrip('/')}/done-{tag}"
+    )
 
 
 def materialize(
@@ -52,11 +62,13 @@ def materialize(
     done = finished_attempts(spark, folder)
     if not done:
         df = df_or_build() if callable(df_or_build) else df_or_build
-        target = f"{folder}/attempt-{uuid.uuid4().hex}"
+        tag = uuid.uuid4().hex
+        target = f"{folder}/attempt-{tag}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        _mark_done(spark, folder, tag)
         done = [target]
     return spark.read.parquet(done[0])
 
