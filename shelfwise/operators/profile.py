@@ -164,10 +164,27 @@ def purchase_distribution(purchases: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct buyers per article and ISO week (HyperLogLog++).
+
+    The sketch is merged partially before the shuffle, so the aggregate costs
+    one small state per group and task however many buyers a group has.
+    """
+    week = F.date_trunc("week", F.col("t_dat")).cast("date")
+    return purchases.groupBy("article_id", week.alias("week_start")).agg(
+        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_buyers"),
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 
 
+def run_approx_distinct_buyers(spark, data_dir: str) -> DataFrame:
+    return approx_distinct_buyers(JobContext(spark, data_dir).purchases)
+
+
 def run_dataset_summary(spark, data_dir: str) -> DataFrame:
     return dataset_summary(JobContext(spark, data_dir).purchases)
 

@@ -213,3 +213,41 @@ def test_nmf_loss_falls(spark, ctx):
         return total
 
     assert loss(12) < loss(2)
+
+
+def test_approx_distinct_buyers_error(spark, sf001, ctx):
+    from shelfwise.operators import profile
+
+    got = {(r.article_id, r.week_start): (r.approx_buyers, r.n_rows) for r in profile.approx_distinct_buyers(ctx.purchases).collect()}
+    exact = duckdb_result(
+        "SELECT article_id, CAST(date_trunc('week', t_dat) AS DATE) AS w, count(DISTINCT customer_id) AS b, "
+        "count(*) AS n FROM purchases GROUP BY 1, 2",
+        sf001,
+    )
+    assert len(got) == len(exact)
+    within5 = 0
+    for r in exact.itertuples(index=False):
+        approx, n = got[(r.article_id, r.w.date() if hasattr(r.w, "date") else r.w)]
+        assert n == r.n
+        err = abs(approx - r.b)
+        assert err <= max(1, 0.15 * r.b)
+        within5 += err <= max(1, 0.05 * r.b)
+    assert within5 >= 0.95 * len(exact)
+
+
+def test_raw_load_typed_keeps_rows_and_reuses_stages(spark, sf001):
+    import tempfile
+
+    from shelfwise.sources import raw
+
+    root = tempfile.mkdtemp(prefix="shelfwise-stages-")
+    first = raw.raw_load_typed(spark, sf001, root=root)
+    assert first.count() == read_table_count(spark, sf001)
+    again = raw.raw_load_typed(spark, sf001, root=root)
+    assert again.inputFiles() == first.inputFiles()
+
+
+def read_table_count(spark, folder):
+    from shelfwise.sources.tables import read_table
+
+    return read_table(spark, folder, "purchases").count()
