@@ -457,3 +457,39 @@ SELECT ut.customer_id, ct.article_id, ct.product_type_no, 1.0 / ct.rank AS categ
 FROM ut JOIN ct USING (product_type_no)
 WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = ut.customer_id AND b.article_id = ct.article_id)
 """
+
+MERGED_CANDIDATES_SQL = """
+WITH rep AS (""" + REPURCHASE_CANDIDATES_SQL + """),
+pop AS (""" + POPULARITY_CANDIDATES_SQL + """),
+cop AS (""" + COPURCHASE_CANDIDATES_SQL + """),
+knn AS (__USERKNN__),
+cat AS (""" + CATEGORY_CANDIDATES_SQL + """),
+u AS (SELECT customer_id, article_id, repurchase_score AS r, NULL::DOUBLE AS p, NULL::DOUBLE AS c, NULL::DOUBLE AS k,
+             NULL::DOUBLE AS g FROM rep
+      UNION ALL SELECT customer_id, article_id, NULL, popularity_score, NULL, NULL, NULL FROM pop
+      UNION ALL SELECT customer_id, article_id, NULL, NULL, copurchase_score, NULL, NULL FROM cop
+      UNION ALL SELECT customer_id, article_id, NULL, NULL, NULL, userknn_score, NULL FROM knn
+      UNION ALL SELECT customer_id, article_id, NULL, NULL, NULL, NULL, category_score FROM cat),
+m AS (SELECT customer_id, article_id, coalesce(max(r), 0) AS repurchase_score, coalesce(max(p), 0) AS popularity_score,
+             coalesce(max(c), 0) AS copurchase_score, coalesce(max(k), 0) AS userknn_score,
+             coalesce(max(g), 0) AS category_score FROM u GROUP BY 1, 2)
+SELECT *, CAST((repurchase_score > 0)::INT + (popularity_score > 0)::INT + (copurchase_score > 0)::INT
+               + (userknn_score > 0)::INT + (category_score > 0)::INT AS INTEGER) AS n_strategies
+FROM m
+"""
+
+
+def _merged_sql() -> str:
+    from shelfwise.operators.similarity import USERKNN_CANDIDATES_SQL
+
+    return MERGED_CANDIDATES_SQL.replace("__USERKNN__", USERKNN_CANDIDATES_SQL)
+
+
+MERGED_CANDIDATES_SQL = _merged_sql()
+
+CANDIDATE_STATS_SQL = """
+WITH m AS (""" + MERGED_CANDIDATES_SQL + """)
+SELECT n_strategies, count(*) AS n_pairs, count(*) / (SELECT count(*) FROM m) AS share,
+       count(DISTINCT customer_id) AS n_customers
+FROM m GROUP BY 1
+"""

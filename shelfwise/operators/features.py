@@ -204,9 +204,13 @@ def copurchase_features(candidates: DataFrame) -> DataFrame:
 
 
 def rank_features(candidates: DataFrame, scores: list[str] = STRATEGY_SCORES) -> DataFrame:
-    """Dense rank (descending) of every strategy score within the customer."""
+    """Dense rank (descending) of every strategy score within the customer.
+
+    Scores are compared after rounding to nine places, so sums that are
+    equal up to floating-point order share a rank.
+    """
     cols = [
-        F.dense_rank().over(Window.partitionBy("customer_id").orderBy(F.col(s).desc())).cast("int").alias(f"{s}_rank")
+        F.dense_rank().over(Window.partitionBy("customer_id").orderBy(F.round(s, 9).desc())).cast("int").alias(f"{s}_rank")
         for s in scores
     ]
     overall = F.dense_rank().over(Window.partitionBy("customer_id").orderBy(F.col("n_strategies").desc()))
@@ -342,3 +346,29 @@ SELECT p.customer_id, p.article_id, coalesce((ia - ua) / (us + 0.01), 0) AS pric
        CAST(coalesce(ia < ua, false) AS INTEGER) AS is_cheaper_than_usual
 FROM pairs p LEFT JOIN i USING (article_id) LEFT JOIN u USING (customer_id)
 """
+
+
+def _merged() -> str:
+    from shelfwise.operators.candidates import MERGED_CANDIDATES_SQL
+
+    return MERGED_CANDIDATES_SQL
+
+
+COPURCHASE_FEATURES_SQL = """
+WITH m AS (""" + _merged() + """)
+SELECT customer_id, article_id,
+       copurchase_score / (max(copurchase_score) OVER (PARTITION BY customer_id) + 0.001) AS copurchase_score_normalized,
+       CAST(copurchase_score > 0 AS INTEGER) AS has_copurchase_signal
+FROM m
+"""
+
+RANK_FEATURES_SQL = """
+WITH m AS (""" + _merged() + """)
+SELECT customer_id, article_id,
+""" + ",\n".join(
+    f"CAST(dense_rank() OVER (PARTITION BY customer_id ORDER BY round({c}, 9) DESC) AS INTEGER) AS {c}_rank"
+    for c in ["repurchase_score", "popularity_score", "copurchase_score", "userknn_score", "category_score"]
+) + """,
+CAST(dense_rank() OVER (PARTITION BY customer_id ORDER BY n_strategies DESC) AS INTEGER) AS overall_rank
+FROM m
+"""

@@ -445,3 +445,24 @@ SELECT count(*) AS n_customers, avg(coverage) AS mean_coverage,
        avg(coverage) < 0.8 AS low_coverage
 FROM per
 """
+
+
+def _merged() -> str:
+    from shelfwise.operators.candidates import MERGED_CANDIDATES_SQL
+
+    return MERGED_CANDIDATES_SQL
+
+
+CANDIDATE_RECALL_SQL = """
+WITH m AS (""" + _merged() + """),
+r AS (SELECT customer_id, article_id,
+             row_number() OVER (PARTITION BY customer_id ORDER BY n_strategies DESC, article_id) AS rn FROM m),
+truth AS (SELECT DISTINCT customer_id, article_id FROM purchases
+          WHERE t_dat > (SELECT max(t_dat) - 8 FROM purchases)),
+n AS (SELECT customer_id, count(*) AS n_true FROM truth GROUP BY 1),
+ks AS (SELECT * FROM (VALUES (12), (50), (100)) v(k)),
+h AS (SELECT ks.k, t.customer_id, count(*) AS hits FROM ks, truth t
+      JOIN r ON r.customer_id = t.customer_id AND r.article_id = t.article_id WHERE r.rn <= ks.k GROUP BY 1, 2)
+SELECT CAST(ks.k AS INTEGER) AS k, avg(coalesce(h.hits, 0) / n.n_true) AS recall, count(*) AS n_customers
+FROM ks, n LEFT JOIN h ON h.k = ks.k AND h.customer_id = n.customer_id GROUP BY 1
+"""

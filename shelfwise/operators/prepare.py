@@ -474,3 +474,56 @@ SELECT min(t_dat) FILTER (WHERE t_dat <= e) AS train_start, max(t_dat) FILTER (W
        count(DISTINCT article_id) FILTER (WHERE t_dat > e) AS val_articles
 FROM purchases, h
 """
+
+
+def _data_checks_sql() -> str:
+    from shelfwise.sources.tables import SCHEMAS
+
+    parts = []
+    for table in ("purchases", "customers", "articles"):
+        for f in SCHEMAS[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, 'nulls:{f.name}' AS check_name, count(*) FILTER (WHERE {f.name} IS NULL) AS value FROM {table}")
+    parts += [
+        "SELECT 'purchases', 'rows', count(*) FROM purchases",
+        "SELECT 'purchases', 'unknown_customer', count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customers)) FROM purchases",
+        "SELECT 'purchases', 'unknown_article', count(*) FILTER (WHERE article_id NOT IN (SELECT article_id FROM articles)) FROM purchases",
+        "SELECT 'purchases', 'val_customers_not_in_train', count(*) FROM (SELECT customer_id FROM purchases "
+        "GROUP BY 1 HAVING bool_or(t_dat > (SELECT max(t_dat) - 8 FROM purchases)) "
+        "AND NOT bool_or(t_dat <= (SELECT max(t_dat) - 8 FROM purchases)))",
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_CHECKS_SQL = _data_checks_sql()
+
+
+def _narrow_type_plan_sql() -> str:
+    from pyspark.sql import types as T
+
+    from shelfwise.sources.tables import SCHEMAS
+
+    parts = []
+    for table in ("purchases", "customers", "articles"):
+        for f in SCHEMAS[table].fields:
+            if not isinstance(f.dataType, T.NumericType):
+                continue
+            floating = isinstance(f.dataType, T.FractionalType)
+            v = f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END" if floating else f.name
+            own = f.dataType.simpleString()
+            if floating:
+                narrow = f"CASE WHEN min({v}) IS NULL THEN '{own}' ELSE 'float' END"
+            else:
+                narrow = (
+                    f"CASE WHEN min({v}) IS NULL THEN '{own}' "
+                    f"WHEN min({v}) > -128 AND max({v}) < 127 THEN 'tinyint' "
+                    f"WHEN min({v}) > -32768 AND max({v}) < 32767 THEN 'smallint' "
+                    f"WHEN min({v}) > -2147483648 AND max({v}) < 2147483647 THEN 'int' ELSE 'bigint' END"
+                )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, min({v})::DOUBLE AS min_value, "
+                f"max({v})::DOUBLE AS max_value, {narrow} AS narrow_type FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NARROW_TYPE_PLAN_SQL = _narrow_type_plan_sql()

@@ -128,6 +128,25 @@ CASES.update(
 )
 
 
+CASES.update(
+    {
+        "merged_candidates": (candidates.run_merged_candidates, candidates.MERGED_CANDIDATES_SQL),
+        "candidate_stats": (candidates.run_candidate_stats, candidates.CANDIDATE_STATS_SQL),
+        "candidate_recall": (metrics.run_candidate_recall, metrics.CANDIDATE_RECALL_SQL),
+        "copurchase_features": (features.run_copurchase_features, features.COPURCHASE_FEATURES_SQL),
+        "rank_features": (features.run_rank_features, features.RANK_FEATURES_SQL),
+    }
+)
+
+
+CASES.update(
+    {
+        "data_checks": (prepare.run_data_checks, prepare.DATA_CHECKS_SQL),
+        "narrow_type_plan": (prepare.run_narrow_type_plan, prepare.NARROW_TYPE_PLAN_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, folder):
