@@ -15,12 +15,11 @@ then scores only the colliding pairs exactly.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.horizon import Horizon
+from shelfwise.functions.ids import dense_index
 from shelfwise.functions.ranking import score_order, top_k
 from shelfwise.plans.context import JobContext
 
@@ -39,6 +38,15 @@ def cosine_pairs(
     Pairs of an entity with itself are left out.
     """
     w = weights.select(entity, via, F.col(weight).cast("double").alias("_w"))
+    wide_key = dict(w.dtypes)[entity] == "string"
+    if wide_key:
+        # Long string ids are replaced by dense integers before the pair
+        # join, so the quadratic join and the pair aggregate move and hash
+        # 8-byte keys; ids are mapped back once per result row.
+        ids = dense_index(w, entity, "_id")
+        w = w.join(ids, entity).select(F.col("_id").alias(entity), via, "_w")
+        if targets is not None:
+            targets = targets.select(entity).distinct().join(ids, entity).select(F.col("_id").alias(entity))
     norms = w.groupBy(entity).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     left = w if targets is None else w.join(targets.select(entity).distinct(), entity, "left_semi")
     right = w.select(F.col(entity).alias(other), via, F.col("_w").alias("_w2"))
@@ -50,11 +58,18 @@ def cosine_pairs(
     )
     n1 = norms.select(entity, F.col("_norm").alias("_n1"))
     n2 = norms.select(F.col(entity).alias(other), F.col("_norm").alias("_n2"))
-    return (
+    out = (
         dots.join(n1, entity)
         .join(n2, other)
         .select(entity, other, (F.col("_dot") / (F.col("_n1") * F.col("_n2"))).alias("similarity"))
     )
+    if wide_key:
+        back1 = ids.select(F.col("_id").alias(entity), F.col(entity).alias("_e1"))
+        back2 = ids.select(F.col("_id").alias(other), F.col(entity).alias("_e2"))
+        out = out.join(back1, entity).join(back2, other).select(
+            F.col("_e1").alias(entity), F.col("_e2").alias(other), "similarity"
+        )
+    return out
 
 
 def purchase_counts(train: DataFrame) -> DataFrame:
