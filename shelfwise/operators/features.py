@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.horizon import Horizon
 from shelfwise.functions.joins import attach_row
-from shelfwise.functions.ranking import top_k
 from shelfwise.operators.candidates import STRATEGY_SCORES, item_popularity
 from shelfwise.plans.context import JobContext
 

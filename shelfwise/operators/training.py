@@ -9,7 +9,6 @@ reproducible from the seed, and independent of partitioning.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
