@@ -251,3 +251,28 @@ def read_table_count(spark, folder):
     from shelfwise.sources.tables import read_table
 
     return read_table(spark, folder, "purchases").count()
+
+
+@pytest.mark.parametrize("hot", [5, 40])
+def test_hot_key_neighbors_equal_plain_top_k(spark, ctx, hot):
+    from pyspark.sql import Window
+
+    from shelfwise.operators.features import candidate_pairs
+
+    counts = similarity.purchase_counts(ctx.train)
+    targets = candidate_pairs(ctx.model_scores).select("customer_id")
+    for entity, via, other, tg in [
+        ("customer_id", "article_id", "neighbor_id", targets),
+        ("article_id", "customer_id", "other_article_id", candidate_pairs(ctx.model_scores).select("article_id")),
+    ]:
+        fast = similarity.top_cosine_neighbors(
+            counts, entity, via, "purchase_count", other, tg, 7, hot_audience=hot, pair_budget=0
+        )
+        plain = similarity.cosine_pairs(counts, entity, via, "purchase_count", other, tg).where("similarity > 0")
+        w = Window.partitionBy(entity).orderBy(F.col("similarity").desc(), F.col(other))
+        plain = plain.withColumn("_r", F.row_number().over(w)).where("_r <= 7").drop("_r")
+        a = {(r[0], r[1]): r[2] for r in fast.collect()}
+        b = {(r[0], r[1]): r[2] for r in plain.collect()}
+        assert a.keys() == b.keys()
+        for key, v in b.items():
+            assert math.isclose(a[key], v, rel_tol=1e-9)
