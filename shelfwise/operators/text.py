@@ -204,19 +204,22 @@ def semantic_diversity(train: DataFrame, item_vectors: DataFrame, dim: int) -> D
 
     With unit vectors the mean over unordered row pairs needs no pairs:
     ``sum_{i<j} v_i.v_j = (|sum v|^2 - n) / 2``. The extremes compare the
-    customer's distinct articles; a repeated article adds a cosine of 1.
+    customer's distinct vectors; a repeated vector adds a cosine of 1.
     """
     rows = train.select("customer_id", "article_id").join(item_vectors, "article_id")
     sums = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)])
     sq = sum(F.col(f"_s{i}") * F.col(f"_s{i}") for i in range(dim))
     sums = sums.select("customer_id", "n", F.try_divide(sq - F.col("n"), F.col("n") * (F.col("n") - 1)).alias("_mean"))
-    per_item = rows.groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("m"), F.first("vector").alias("vector"))
-    repeated = per_item.groupBy("customer_id").agg(F.max("m").alias("_maxm"))
-    a = per_item.select("customer_id", F.col("article_id").alias("_a"), F.col("vector").alias("_va"))
-    b = per_item.select("customer_id", F.col("article_id").alias("_b"), F.col("vector").alias("_vb"))
+    # Rows with equal vectors have cosine 1, so the extremes only need the
+    # customer's distinct vectors: a repeated vector makes the maximum 1,
+    # and pairs are formed between distinct vectors alone.
+    per_vec = rows.groupBy("customer_id", "vector").agg(F.count(F.lit(1)).alias("m"))
+    repeated = per_vec.groupBy("customer_id").agg(F.max("m").alias("_maxm"))
+    a = per_vec.select("customer_id", F.col("vector").alias("_va"))
+    b = per_vec.select("customer_id", F.col("vector").alias("_vb"))
     pair_stats = (
         a.join(b, "customer_id")
-        .where(F.col("_a") < F.col("_b"))
+        .where(F.col("_va") < F.col("_vb"))
         .groupBy("customer_id")
         .agg(F.max(dot("_va", "_vb")).alias("_pmax"), F.min(dot("_va", "_vb")).alias("_pmin"))
     )
