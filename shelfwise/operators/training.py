@@ -235,11 +235,9 @@ def ordinal_codes(customers: DataFrame, columns: tuple[str, ...] = ("club_member
     code above the largest."""
     out = customers.select("customer_id", *columns)
     for c in columns:
-        # A categorical column has few distinct values; its code table is tiny.
-        values = customers.select(c).where(F.col(c).isNotNull()).distinct()
-        codes = values.select(c, (F.row_number().over(Window.orderBy(c)) - 1).alias(f"{c}_code"))
-        n = values.agg(F.count(F.lit(1)).alias(f"_n_{c}"))
-        out = attach_row(out.join(F.broadcast(codes), c, "left"), n).withColumn(
+        codes = dense_index(customers, c, f"{c}_code")
+        n = codes.agg(F.count(F.lit(1)).alias(f"_n_{c}"))
+        out = attach_row(out.join(codes, c, "left"), n).withColumn(
             f"{c}_code", F.coalesce(F.col(f"{c}_code"), F.col(f"_n_{c}")).cast("int")
         )
     return out.select("customer_id", *[f"{c}_code" for c in columns])
