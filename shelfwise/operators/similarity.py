@@ -308,7 +308,7 @@ def approx_user_neighbors(
     weeks: int = 4,
     k: int = 20,
     min_sim: float = 0.01,
-    hash_tables: int = 24,
+    hash_tables: int = 64,
     seed: int = 42,
 ) -> DataFrame:
     """Approximate ``user_neighbors`` through MinHash LSH.
