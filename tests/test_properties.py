@@ -276,3 +276,10 @@ def test_hot_key_neighbors_equal_plain_top_k(spark, ctx, hot):
         assert a.keys() == b.keys()
         for key, v in b.items():
             assert math.isclose(a[key], v, rel_tol=1e-9)
+
+
+def test_approx_user_neighbors_recall_small_log(spark, sf0001):
+    small = JobContext(spark, sf0001)
+    exact = {(r[0], r[1]) for r in similarity.user_neighbors(small.purchases, small.horizon).select("customer_id", "neighbor_id").collect()}
+    approx = {(r[0], r[1]) for r in similarity.approx_user_neighbors(small.purchases, small.horizon).collect()}
+    assert exact and len(exact & approx) / len(exact) >= 0.9
