@@ -1,8 +1,8 @@
 """The time horizon of a purchase log.
 
 Every window in the recommender is counted back from the latest purchase day.
-The horizon is three dates, computed once by two one-column aggregates, and
-then used as literals so that Catalyst can push ``t_dat`` ranges into the
+The horizon is three dates, computed once from one pass over the day column,
+and then used as literals so that Catalyst can push ``t_dat`` ranges into the
 Parquet scan (and prune day partitions of a partitioned log).
 """
 
@@ -50,11 +50,20 @@ def horizon(purchases: DataFrame, val_weeks: int = 1) -> Horizon:
     ``train_end = max(t_dat) - (7 * val_weeks + 1)`` days, so with one
     validation week the validation period spans eight calendar days.
     """
-    max_date = purchases.agg(F.max("t_dat")).first()[0]
-    if max_date is None:
+    days = validation_days(val_weeks)
+    # One pass: at most ``days`` distinct days lie after train_end, so the
+    # ``days + 1`` latest distinct days hold both the latest day and the
+    # latest training day. Distinct days aggregate partially per task.
+    latest = [
+        r[0]
+        for r in purchases.select("t_dat").where(F.col("t_dat").isNotNull()).distinct()
+        .orderBy(F.col("t_dat").desc()).limit(days + 1).collect()
+    ]
+    if not latest:
         raise ValueError("the purchase log is empty")
-    train_end = max_date - dt.timedelta(days=validation_days(val_weeks))
-    as_of = purchases.where(F.col("t_dat") <= F.lit(train_end)).agg(F.max("t_dat")).first()[0]
+    max_date = latest[0]
+    train_end = max_date - dt.timedelta(days=days)
+    as_of = next((d for d in latest if d <= train_end), None)
     return Horizon(max_date=max_date, train_end=train_end, as_of=as_of)
 
 

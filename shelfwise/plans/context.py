@@ -13,7 +13,7 @@ from shelfwise.sources.tables import Tables
 class JobContext:
     """Tables of ``data_dir`` plus the purchase log's horizon and splits.
 
-    The horizon is computed on first use (two one-column aggregates) and
+    The horizon is computed on first use (one pass over the day column) and
     then reused as literals by every operator of the job.
     """
 
