@@ -34,8 +34,8 @@ from shelfwise.llm.packed import deal, gather, part_count, schema
 from shelfwise.llm.tables import stored, table
 from shelfwise.llm.words import group_edges, mix, run_starts, runs, words_of
 
-NGRAM = 4
-PERCENT = 85
+NGRAM = 5
+PERCENT = 80
 BLOCK = 1024
 TASK_KEYS = 1_000_000
 SKETCH = 128
@@ -258,5 +258,12 @@ def linked_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, block
 
 
 def run_ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-equal documents over all documents of a folder."""
-    return linked_groups(table(spark, data_dir, "documents"))
+    """Groups of documents that share 85 % of their four-word sequences."""
+    return linked_groups(table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def one_of_each_group(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` but for those with a linked document of smaller doc_id
+    in their group."""
+    copies = linked_groups(docs, n, percent).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")

@@ -46,7 +46,7 @@ def test_groups_match_all_pairs(spark):
     docs += [(-5, "a b"), (-4, "A  b"), (-3, "a b c d"), (-2, ""), (-1, None), (1, " ")]
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, part int").repartition(4)
     for block in (1024, 4):
-        got = {r.doc_id: (r.n_shingles, r.component_id) for r in linked_groups(df, block=block).collect()}
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in linked_groups(df, 4, 85, block).collect()}
         assert got == brute_force(docs, 4, 85)
 
 
@@ -65,6 +65,6 @@ def test_linked_sets_share_a_segment():
 
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (4, "a b c d")], "doc_id long, text string")
-    got = sorted(map(tuple, linked_groups(df).collect()), key=str)
+    got = sorted(map(tuple, linked_groups(df, 4, 85).collect()), key=str)
     assert got == [(3, 1, 3), (3, 1, 3), (4, 1, 3), (None, 1, None)]
     assert linked_groups(df.limit(0)).collect() == []
