@@ -16,8 +16,9 @@ segment per fragment.
 Documents with equal sets count once until the end. Groups larger than a block
 are compared block against block in separate tasks, and each task reports only
 links that join what was apart, so no step lists all pairs of a group. A segment
-without n-grams is no key; small sets, where that could hide a link, are cut in
-several independent ways (less than one linked pair in 10**8 is missed).
+of one or two n-grams is no key, since common phrases would bring unrelated texts
+together. Small sets, where that could hide a link, are cut in several independent
+ways, so that less than one linked pair in 10**7 is missed.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ PERCENT = 80
 BLOCK = 1024
 TASK_KEYS = 1_000_000
 SKETCH = 128
+LEAST_GRAMS = 3  #: n-grams of a segment that serves as a key
+LEAST_SEGMENTS = 46  #: segments of a set, over all ways to cut it
 
 KEYS = {"key": np.uint64, "doc": np.int64}
 PAIRS = {"a": np.int64, "b": np.int64}
@@ -82,17 +85,31 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's segments. Linked but different sets share one at least."""
+    """Hashes of the set's segments. Linked but different sets share one at least.
+
+    Sets so small that linked ones differ in two n-grams at most have no segments
+    but every subset that lacks up to two of their n-grams.
+    """
+    size = len(grams)
+    if most_apart(size + size * 100 // percent, percent) <= 2:
+        if most_apart(size + size * 100 // percent, percent) == 0:
+            return np.zeros(0, np.uint64)  # linked sets of this size are equal
+        each = mix(grams, 12)
+        one = each.sum() - each
+        a, b = np.triu_indices(size, 1)
+        return mix(np.concatenate([each.sum()[None], one, one[a] - each[b]]), 13)
     keys = []
     for number, bound in size_classes(len(grams), percent):
         fragments = most_apart(2 * bound, percent) + 1
         if fragments == 1:
             continue  # linked sets of this size are equal
-        for cut in range(5 if bound <= 24 else 3 if bound <= 48 else 2 if bound <= 128 else 1):
+        for cut in range(-(-LEAST_SEGMENTS // fragments)):
             order = np.sort(mix(grams, cut)) if cut else grams
             fragment = ((order >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-            first = group_edges(fragment)[:-1]
-            keys.append(mix(np.add.reduceat(mix(order, 11), first) + fragment[first], 100 * number + cut + 1000))
+            edges = group_edges(fragment)
+            first = edges[:-1]
+            found = mix(np.add.reduceat(mix(order, 11), first) + fragment[first], 100 * number + cut + 1000)
+            keys.append(found[np.diff(edges) >= LEAST_GRAMS])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -184,16 +201,21 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
 
 def joining_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Linked pairs that join what was apart, comparing across blocks if there are two."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, sets, block = ids[order], [sets[k] for k in order], block[order]
     size = np.array([len(s) for s in sets])
+    most = np.searchsorted(size, size * 100 // percent, side="right")
     sketches = np.stack([_sketch(s) for s in sets])
     group, links, two = np.arange(len(sets)), [], block.min() != block.max()
     for k in range(len(sets) - 1):
-        rest = np.arange(k + 1, len(sets))
+        near = slice(k + 1, most[k])
+        use = group[near] != group[k]
         if two:
-            rest = rest[block[rest] != block[k]]
-        rest = rest[group[rest] != group[k]]
-        apart = (sketches[rest] != sketches[k]).sum(1)
-        rest = rest[apart * (100 + percent) <= (size[rest] + size[k]) * (100 - percent)]
+            use &= block[near] != block[k]
+        if not use.any():
+            continue
+        apart = (sketches[near] != sketches[k]).sum(1)
+        rest = k + 1 + np.flatnonzero(use & (apart * (100 + percent) <= (size[near] + size[k]) * (100 - percent)))
         while len(rest):
             other, rest = rest[0], rest[1:]
             common = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
