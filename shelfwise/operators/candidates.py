@@ -80,7 +80,7 @@ def popularity_top_list(popularity: DataFrame, k: int = 25) -> DataFrame:
     """The k most popular articles (ties by ``article_id``), ranks 1..k."""
     return top_k_global(
         popularity.select("article_id", "popularity_score"),
-        [F.col("popularity_score").desc(), F.col("article_id")],
+        [F.round("popularity_score", 9).desc(), F.col("article_id")],
         k,
     )
 

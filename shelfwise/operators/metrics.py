@@ -189,7 +189,7 @@ def leaderboard(scores: DataFrame, truth: DataFrame, ks: tuple[int, ...] = tuple
     board = board.fillna({"map": 0.0, "recall": 0.0, "ndcg": 0.0, "precision": 0.0})
     # One row per model and k: a handful of rows.
     at_max = board.where(F.col("k") == kmax).select(
-        "model", F.row_number().over(Window.orderBy(F.col("map").desc(), F.col("model"))).alias("position")
+        "model", F.row_number().over(Window.orderBy(F.round("map", 12).desc(), F.col("model"))).alias("position")
     )
     return board.join(at_max, "model").select(
         "model",

@@ -159,6 +159,18 @@ def item_filter(purchases: DataFrame, h: Horizon, min_purchases: int = 5) -> Dat
     )
 
 
+def filtered_purchase_log(purchases: DataFrame, h: Horizon, weeks: int = 24, min_purchases: int = 5) -> DataFrame:
+    """The trailing window's rows of kept articles, with ``week`` and ``split``.
+
+    Only sales inside the window decide which articles stay; every article with a
+    validation row does.
+    """
+    window = trailing_window(purchases, h.max_date, weeks)
+    kept = item_filter(window, h, min_purchases).select("article_id")
+    split = F.when(h.is_train(), F.lit("train")).otherwise(F.lit("validation"))
+    return window.withColumn("split", split).join(kept, "article_id", "left_semi").select(*PURCHASE_COLUMNS, "week", "split")
+
+
 def ground_truth(validation: DataFrame) -> DataFrame:
     """What each customer bought in validation, repeats kept, ids ascending."""
     g = validation.groupBy("customer_id").agg(F.array_sort(F.collect_list("article_id")).alias("purchased_articles"))
@@ -311,6 +323,20 @@ def run_trailing_window(spark, data_dir: str) -> DataFrame:
     return _window_rows(JobContext(spark, data_dir))
 
 
+def run_filtered_purchase_log(spark, data_dir: str) -> DataFrame:
+    """Write the filtered log's training and validation rows, its articles and its
+    customers as separate tables; return the log."""
+    from shelfwise.sources.stages import write_stage
+
+    ctx = JobContext(spark, data_dir)
+    rows = write_stage(filtered_purchase_log(ctx.purchases, ctx.horizon), spark, "filtered_purchases")
+    for split in ("train", "validation"):
+        write_stage(rows.where(F.col("split") == split), spark, f"{split}_purchases")
+    write_stage(restrict(ctx.articles, rows.select("article_id"), "article_id"), spark, "kept_articles")
+    write_stage(restrict(ctx.customers, _window_rows(ctx).select("customer_id"), "customer_id"), spark, "kept_customers")
+    return rows
+
+
 def run_user_activity(spark, data_dir: str) -> DataFrame:
     return user_activity(_window_rows(JobContext(spark, data_dir)))
 
@@ -400,6 +426,15 @@ SELECT t_dat, customer_id, article_id, price, sales_channel_id, CAST(floor((t_da
 FROM purchases, s WHERE t_dat >= s.start
 """
 
+FILTERED_PURCHASE_LOG_SQL = """
+WITH w AS (""" + TRAILING_WINDOW_SQL + """),
+m AS (SELECT max(t_dat) - 8 AS train_end FROM purchases),
+k AS (SELECT article_id FROM w, m GROUP BY 1
+      HAVING count(*) FILTER (t_dat <= train_end) >= 5 OR count(*) FILTER (t_dat > train_end) > 0)
+SELECT w.*, CASE WHEN t_dat <= train_end THEN 'train' ELSE 'validation' END AS split
+FROM w, m WHERE article_id IN (SELECT article_id FROM k)
+"""
+
 USER_ACTIVITY_SQL = """
 WITH w AS (""" + TRAILING_WINDOW_SQL + """)
 SELECT customer_id, count(*) AS total_purchases, min(week) AS first_week, max(week) AS last_week,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.joins import attach_row
 from shelfwise.functions.ranking import top_k, top_k_global
 from shelfwise.operators.prepare import trailing_window
 from shelfwise.plans.context import JobContext
@@ -125,6 +126,36 @@ def top_categories(
     return out
 
 
+def basket_size_profile(train: DataFrame) -> DataFrame:
+    """How many baskets have how many distinct articles, and the ordered pairs of
+    different articles that each size gives co-purchase counting."""
+    sizes = train.groupBy("customer_id", "t_dat").agg(F.countDistinct("article_id").alias("basket_size"))
+    per = sizes.groupBy("basket_size").agg(F.count("*").alias("n_baskets"))
+    per = per.withColumn("article_pairs", F.col("n_baskets") * F.col("basket_size") * (F.col("basket_size") - 1))
+    totals = per.agg(F.sum("n_baskets").alias("_n"), F.sum("article_pairs").alias("_p"))
+    return attach_row(per, totals).select(
+        "basket_size",
+        "n_baskets",
+        (F.col("n_baskets") / F.col("_n")).alias("basket_share"),
+        "article_pairs",
+        F.coalesce(F.try_divide(F.col("article_pairs"), F.col("_p")), F.lit(0.0)).alias("pair_share"),
+    )
+
+
+def run_basket_size_profile(spark, data_dir: str) -> DataFrame:
+    return basket_size_profile(JobContext(spark, data_dir).train)
+
+
+BASKET_SIZE_PROFILE_SQL = """
+WITH b AS (SELECT count(DISTINCT article_id) AS basket_size FROM purchases
+           WHERE t_dat <= (SELECT max(t_dat) - 8 FROM purchases) GROUP BY customer_id, t_dat),
+p AS (SELECT basket_size, count(*) AS n_baskets, CAST(count(*) * basket_size * (basket_size - 1) AS BIGINT) AS article_pairs FROM b GROUP BY 1)
+SELECT basket_size, n_baskets, n_baskets / sum(n_baskets) OVER () AS basket_share, article_pairs,
+       coalesce(article_pairs / nullif(sum(article_pairs) OVER (), 0), 0) AS pair_share
+FROM p
+"""
+
+
 def user_behavior(purchases: DataFrame) -> DataFrame:
     g = purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_purchases"),

@@ -52,7 +52,7 @@ class GBTPreset:
     subsample: float
     feature_share: float
     min_instances: int
-    max_iter: int = 2000
+    max_iter: int = 60
 
 
 # Log-loss presets: standard (about 31 leaves, rate 0.05, shares 0.8) and
@@ -104,22 +104,39 @@ def reranker_data(
     return RerankerData(ft, cols, train, test, truth)
 
 
-def fit_gbt(data: RerankerData, preset: GBTPreset = STANDARD, columns: list[str] | None = None, seed: int = 42) -> PipelineModel:
+def fit_gbt(
+    data: RerankerData, preset: GBTPreset = STANDARD, columns: list[str] | None = None, seed: int = 42, rounds: int | None = None
+) -> PipelineModel:
+    """Boosted trees with as many rounds as serve the validation customers best.
+
+    Boosting runs for the preset's rounds; the loss on validation rows after each
+    round then says how many to keep. ``rounds`` fixes the number instead.
+    """
     cols = columns or data.columns
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        labelCol="label",
-        featuresCol="features",
-        maxDepth=preset.max_depth,
-        stepSize=preset.step_size,
-        subsamplingRate=preset.subsample,
-        featureSubsetStrategy=str(preset.feature_share),
-        minInstancesPerNode=preset.min_instances,
-        maxIter=preset.max_iter,
-        validationIndicatorCol="is_val",
-        seed=seed,
-    )
-    return Pipeline(stages=[assembler, gbt]).fit(data.train)
+    rows = cut_lineage(assembler.transform(data.train).select("features", "label", "is_val"))
+    train, validation = rows.where("NOT is_val"), rows.where("is_val")
+
+    def fit(count: int):
+        return GBTClassifier(
+            labelCol="label",
+            featuresCol="features",
+            maxDepth=preset.max_depth,
+            stepSize=preset.step_size,
+            subsamplingRate=preset.subsample,
+            featureSubsetStrategy=str(preset.feature_share),
+            minInstancesPerNode=preset.min_instances,
+            maxIter=count,
+            seed=seed,
+        ).fit(train)
+
+    model = fit(rounds or preset.max_iter)
+    if rounds is None and not validation.isEmpty():
+        losses = model.evaluateEachIteration(validation)
+        best = int(np.argmin(losses)) + 1
+        if best < len(losses):  # the first trees of a shorter run are the same
+            model = fit(best)
+    return PipelineModel(stages=[assembler, model])
 
 
 def score_pairs(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -240,10 +257,10 @@ def fit_ranking_booster(
     truth = data.truth.unionByName(
         data.train.where("label = 1").select(*KEYS)
     ).distinct()
-    kernel = _lambda_kernel(objective, seed)
     trees, history = [], []
     best, best_round, cur = -1.0, -1, base
     for r in range(max_rounds):
+        kernel = _lambda_kernel(objective, seed + r)
         grads = (
             cur.where(~F.col("is_val"))
             .select(*KEYS, "score", "label")
@@ -555,12 +572,14 @@ def run_batch_scoring(spark, data_dir: str) -> DataFrame:
 def run_ablation_study(spark, data_dir: str) -> DataFrame:
     """Refit without each feature group; MAP@12 change against the full model."""
     data = reranker_data(JobContext(spark, data_dir), with_images=True)
-    full = map_of(score_pairs(fit_gbt(data, STANDARD), data.test, "full"), data.truth)
+    model = fit_gbt(data, STANDARD)
+    rounds = model.stages[-1].getNumTrees
+    full = map_of(score_pairs(model, data.test, "full"), data.truth)
     rows = []
     types = dict(data.features.table.dtypes)
     for group, cols in data.features.groups.items():
         keep = [c for c in data.columns if c not in cols and types.get(c) != "string"]
-        m = map_of(score_pairs(fit_gbt(data, STANDARD, keep), data.test, group), data.truth)
+        m = map_of(score_pairs(fit_gbt(data, STANDARD, keep, rounds=rounds), data.test, group), data.truth)
         rows.append((group, full, m, full - m, (100.0 * (full - m) / full) if full else None))
     table = spark.createDataFrame(
         rows, "dropped_group string, full_map double, map double, contribution double, contribution_pct double"

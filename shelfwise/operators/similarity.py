@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.horizon import Horizon
 from shelfwise.functions.ids import dense_index
-from shelfwise.functions.joins import attach_bounded
 from shelfwise.functions.workspace import cut_lineage
 from shelfwise.functions.ranking import score_order, top_k
 from shelfwise.plans.context import JobContext
@@ -74,34 +73,6 @@ def cosine_pairs(
     return out
 
 
-def _hot_profile_kernel(n_hot: int, k: int):
-    """Top ``k`` others per hot profile in one (profile group, entity block) cell."""
-    import numpy as np
-    import pandas as pd
-
-    def kernel(profiles: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if profiles.empty or others.empty:
-            return pd.DataFrame({"_pid": [], "_o": [], "_sb": []})
-        others = others.sort_values("_o")
-        ids = others["_o"].to_numpy()
-        b = np.vstack(others["_b"].to_numpy()).reshape(len(others), n_hot)
-        p = np.vstack(profiles["_hot"].to_numpy()).reshape(len(profiles), n_hot)
-        scores = p @ b.T
-        out_p, out_o, out_s = [], [], []
-        for row, pid in enumerate(profiles["_pid"].to_numpy()):
-            sc = scores[row]
-            cand = np.flatnonzero(sc > 0)
-            if not len(cand):
-                continue
-            order = cand[np.lexsort((ids[cand], -sc[cand]))][:k]
-            out_p += [pid] * len(order)
-            out_o += ids[order].tolist()
-            out_s += sc[order].tolist()
-        return pd.DataFrame({"_pid": out_p, "_o": out_o, "_sb": out_s})
-
-    return kernel
-
-
 def top_cosine_neighbors(
     weights: DataFrame,
     entity: str,
@@ -111,123 +82,39 @@ def top_cosine_neighbors(
     targets: DataFrame,
     k: int,
     min_sim: float | None = None,
-    hot_audience: int = 1000,
-    max_hot: int = 32,
-    block: int = 4096,
-    pair_budget: int = 100_000_000,
 ) -> DataFrame:
-    """Exact top-k cosine neighbours without pairing a hot key's whole audience.
-
-    ``via`` values with more than ``hot_audience`` entities (at most
-    ``max_hot`` of them, the largest) are hot. While the pairs the hot
-    values would form stay within ``pair_budget`` the plain inverted-index
-    join is cheaper and is used as is. Pairs sharing a normal value
-    come from the inverted-index join, with the hot overlap added from
-    short per-entity hot vectors. Pairs sharing only hot values are scored
-    per distinct hot profile of the targets against every entity's scaled
-    hot vector in bounded (profile group, entity block) cells; each profile
-    keeps its k + 1 best. Every entity's full score is at least its
-    hot-only score, so any entity outside both sets is beaten by k others
-    and cannot be in the top k: the result equals the plain top k.
-    Returns ``(entity, other, similarity)``, at most k rows per target,
-    similarities above 0 (and at least ``min_sim`` when given), ties by id.
+    """Exact top-k cosine neighbours: ``(entity, other, similarity)``.
+
+    Entities with equal vectors are equally similar to everyone, so only one of
+    each such group, the one with the smallest id, takes part in the pair join. The
+    many buyers of nothing but a bestseller thus count once. Each target keeps its
+    k + 1 best groups, and each group stands for its k + 1 smallest ids: whatever
+    lies beyond has k better neighbours. Similarities are compared after rounding
+    to nine places, ties by id; only those above 0, and at least ``min_sim``, count.
     """
-    spark = weights.sparkSession
     w = weights.select(entity, via, F.col(weight).cast("double").alias("_w"))
-    audience = w.groupBy(via).agg(F.count(F.lit(1)).alias("_aud")).where(F.col("_aud") > hot_audience)
-    hot_rows = audience.orderBy(F.col("_aud").desc(), F.col(via)).limit(max_hot).collect()
-    if not hot_rows or sum(int(r["_aud"]) ** 2 for r in hot_rows) <= pair_budget:
-        sims = cosine_pairs(weights, entity, via, weight, other, targets)
-    else:
-        hot = spark.createDataFrame([(r[via], i) for i, r in enumerate(hot_rows)], f"{via} {dict(w.dtypes)[via]}, _hi int")
-        n_hot = len(hot_rows)
-        wide_key = dict(w.dtypes)[entity] == "string"
-        ids = None
-        if wide_key:
-            ids = dense_index(w, entity, "_id")
-            w = w.join(ids, entity).select(F.col("_id").alias(entity), via, "_w")
-            targets = targets.select(entity).distinct().join(ids, entity).select(F.col("_id").alias(entity))
-        targets = targets.select(entity).distinct()
-        norms = w.groupBy(entity).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-        # Hot vectors: one short dense array per entity with any hot weight.
-        hv = (
-            w.join(F.broadcast(hot), via)
-            .groupBy(entity)
-            .agg(F.map_from_entries(F.collect_list(F.struct("_hi", "_w"))).alias("_m"))
-            .select(
-                entity,
-                F.transform(F.sequence(F.lit(0), F.lit(n_hot - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias("_hot"),
-            )
-        )
-        normal = w.join(F.broadcast(hot.select(via)), via, "left_anti")
-        left = normal.join(targets, entity, "left_semi")
-        right = normal.select(F.col(entity).alias(other), via, F.col("_w").alias("_w2"))
-        dots = (
-            left.join(right, via)
-            .where(F.col(entity) != F.col(other))
-            .groupBy(entity, other)
-            .agg(F.sum(F.col("_w") * F.col("_w2")).alias("_dn"))
-        )
-        hv1 = hv.select(entity, F.col("_hot").alias("_h1"))
-        hv2 = hv.select(F.col(entity).alias(other), F.col("_hot").alias("_h2"))
-        zeros = F.array_repeat(F.lit(0.0), n_hot)
-        both = (
-            dots.join(hv1, entity, "left")
-            .join(hv2, other, "left")
-            .select(
-                entity,
-                other,
-                (F.col("_dn") + F.aggregate(
-                    F.zip_with(F.coalesce("_h1", zeros), F.coalesce("_h2", zeros), lambda a, b: a * b),
-                    F.lit(0.0),
-                    lambda acc, x: acc + x,
-                )).alias("_dot"),
-            )
-        )
-        n1 = norms.select(entity, F.col("_norm").alias("_n1"))
-        n2 = norms.select(F.col(entity).alias(other), F.col("_norm").alias("_n2"))
-        a_sims = both.join(n1, entity).join(n2, other).select(
-            entity, other, (F.col("_dot") / (F.col("_n1") * F.col("_n2"))).alias("similarity")
-        )
-        # Hot-only candidates: per distinct hot profile of the targets.
-        t_hot = hv.join(targets, entity, "left_semi")
-        # Distinct profiles get ids once; the checkpoint keeps them stable.
-        profiles = cut_lineage(t_hot.select("_hot").distinct().withColumn("_pid", F.monotonically_increasing_id()))
-        n_profiles = max(1, profiles.count())
-        scaled = hv.join(norms, entity).select(
-            F.col(entity).alias("_o"), F.transform("_hot", lambda x: x / F.col("_norm")).alias("_b")
-        )
-        n_others = max(1, scaled.count())
-        groups = max(1, -(-n_profiles // block))
-        blocks = max(1, -(-n_others // block))
-        g_ids = spark.range(groups).select(F.col("id").cast("int").alias("_g"))
-        b_ids = spark.range(blocks).select(F.col("id").cast("int").alias("_bk"))
-        prof_cells = attach_bounded(profiles.withColumn("_g", F.pmod(F.col("_pid"), F.lit(groups)).cast("int")), b_ids)
-        other_cells = attach_bounded(scaled.withColumn("_bk", F.pmod(F.xxhash64("_o"), F.lit(blocks)).cast("int")), g_ids)
-        local = (
-            prof_cells.groupBy("_g", "_bk")
-            .cogroup(other_cells.groupBy("_g", "_bk"))
-            .applyInPandas(_hot_profile_kernel(n_hot, k + 1), "_pid long, _o long, _sb double")
-        )
-        best = top_k(local, "_pid", [F.col("_sb").desc(), F.col("_o")], k + 1, rank_col=None)
-        c_sims = (
-            t_hot.join(profiles, "_hot")
-            .join(best, "_pid")
-            .where(F.col(entity) != F.col("_o"))
-            .join(n1, entity)
-            .select(entity, F.col("_o").alias(other), (F.col("_sb") / F.col("_n1")).alias("similarity"))
-        )
-        sims = a_sims.unionByName(c_sims).groupBy(entity, other).agg(F.max("similarity").alias("similarity"))
-        if wide_key:
-            back1 = ids.select(F.col("_id").alias(entity), F.col(entity).alias("_e1"))
-            back2 = ids.select(F.col("_id").alias(other), F.col(entity).alias("_e2"))
-            sims = sims.join(back1, entity).join(back2, other).select(
-                F.col("_e1").alias(entity), F.col("_e2").alias(other), "similarity"
-            )
-    sims = sims.where(F.col("similarity") > 0)
+    vectors = w.groupBy(entity).agg(F.sort_array(F.collect_list(F.struct(via, "_w"))).alias("_v"))
+    vectors = vectors.select(entity, F.sha2(F.to_json("_v"), 256).alias("_v"))
+    first = vectors.groupBy("_v").agg(F.min(entity).alias("_group"))
+    groups = cut_lineage(vectors.join(first, "_v").select(entity, "_group"))
+    wanted = groups.join(targets.select(entity).distinct(), entity, "left_semi")
+
+    heads = w.join(groups.where(F.col(entity) == F.col("_group")).select(entity), entity, "left_semi")
+    pairs = cosine_pairs(heads, entity, via, "_w", other, wanted.select(F.col("_group").alias(entity)).distinct())
+    same = wanted.select(F.col("_group").alias(entity), F.col("_group").alias(other)).distinct().withColumn("similarity", F.lit(1.0))
+    sims = pairs.unionByName(same).where(F.round("similarity", 9) > 0)
     if min_sim is not None:
         sims = sims.where(F.col("similarity") >= min_sim)
-    return top_k(sims, entity, [F.col("similarity").desc(), F.col(other)], k, rank_col=None)
+    closest = F.round("similarity", 9).desc()
+    best = top_k(sims, entity, [closest, F.col(other)], k + 1, rank_col=None)
+    members = top_k(groups, "_group", [F.col(entity)], k + 1, rank_col=None)
+    found = (
+        wanted.join(best.select(F.col(entity).alias("_group"), F.col(other).alias("_other"), "similarity"), "_group")
+        .join(members.select(F.col("_group").alias("_other"), F.col(entity).alias(other)), "_other")
+        .where(F.col(entity) != F.col(other))
+        .select(entity, other, "similarity")
+    )
+    return top_k(found, entity, [closest, F.col(other)], k, rank_col=None)
 
 
 def purchase_counts(train: DataFrame) -> DataFrame:
@@ -268,7 +155,6 @@ def user_neighbors(
     weeks: int = 4,
     k: int = 20,
     min_sim: float = 0.01,
-    hot_audience: int = 1000,
 ) -> DataFrame:
     """For each validation buyer, the k most similar other customers.
 
@@ -277,9 +163,9 @@ def user_neighbors(
     """
     vecs = recent_binary_vectors(purchases, h, 7 * weeks)
     sims = top_cosine_neighbors(
-        vecs, "customer_id", "article_id", "bought", "neighbor_id", knn_targets(purchases, h), k, min_sim, hot_audience
+        vecs, "customer_id", "article_id", "bought", "neighbor_id", knn_targets(purchases, h), k, min_sim
     )
-    ranked = top_k(sims, "customer_id", [F.col("similarity").desc(), F.col("neighbor_id")], k)
+    ranked = top_k(sims, "customer_id", [F.round("similarity", 9).desc(), F.col("neighbor_id")], k)
     return ranked.select("customer_id", "neighbor_id", "similarity", F.col("rank").cast("int"))
 
 
@@ -401,7 +287,7 @@ common AS (SELECT a.customer_id, b.customer_id AS neighbor_id, count(*) AS c
 sim AS (SELECT c.customer_id, c.neighbor_id, c.c / sqrt(n1.n * n2.n) AS similarity
         FROM common c JOIN n n1 ON n1.customer_id = c.customer_id JOIN n n2 ON n2.customer_id = c.neighbor_id)
 SELECT customer_id, neighbor_id, similarity, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY similarity DESC, neighbor_id) AS rank
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS rank
   FROM sim WHERE similarity >= 0.01) WHERE rank <= 20
 """
 

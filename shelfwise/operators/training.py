@@ -9,6 +9,7 @@ reproducible from the seed, and independent of partitioning.
 from __future__ import annotations
 
 import logging
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -186,9 +187,10 @@ def stratified_row_split(labeled: DataFrame, val_size: float = 0.15, seed: int =
 
 def downsample_negatives(labeled: DataFrame, positive_ratio: float = 0.30, seed: int = 42) -> DataFrame:
     """All positives plus ``min(floor(pos * (1 - r) / r), neg)`` random negatives."""
-    r = float(positive_ratio)
+    r = Fraction(str(positive_ratio))  # exact, so that the quota isn't one short
+    per, of = r.numerator, r.denominator - r.numerator
     counts = labeled.agg(F.count_if(F.col("label") == 1).alias("_pos"))
-    quota = counts.select(F.lit(0).alias("label"), F.floor(F.col("_pos") * (1 - r) / r).cast("long").alias("quota"))
+    quota = counts.select(F.lit(0).alias("label"), F.expr(f"_pos * {of} div {per}").cast("long").alias("quota"))
     neg = choose_exact(labeled.where(F.col("label") == 0), ["customer_id", "article_id"], quota, strata=["label"], seed=seed)
     kept = labeled.where(F.col("label") == 1).select("customer_id", "article_id", "label").unionByName(
         neg.where("chosen").select("customer_id", "article_id", "label")

@@ -33,27 +33,31 @@ from shelfwise.operators.features import candidate_pairs
 from shelfwise.operators.metrics import distinct_truth, map_at_k
 from shelfwise.operators.text import text_recall
 from shelfwise.plans.context import JobContext
-from shelfwise.sources.stages import materialize, write_json_document
+from shelfwise.sources.stages import materialize, source_version, write_json_document
+from shelfwise.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
 
 def _params(ctx: JobContext, **extra) -> dict:
-    return {"data": ctx.data_dir, "val_weeks": ctx.val_weeks, **extra}
+    paths = [table_path(ctx.data_dir, name) for name in SCHEMAS]
+    return {"data": ctx.data_dir, "version": source_version(ctx.spark, *paths), "val_weeks": ctx.val_weeks, **extra}
 
 
 def training_window_prep(spark: SparkSession, data_dir: str, target: int = 50_000, seed: int = 42) -> DataFrame:
-    """Stage one; returns the temporally split purchases of the sampled users."""
+    """Stage one; returns the sampled users' purchases in the trailing window,
+    split by time and without articles that sell too little."""
     ctx = JobContext(spark, data_dir)
     p = _params(ctx, target=target, seed=seed)
     window = prepare.trailing_window(ctx.purchases, ctx.horizon.max_date)
     segments = materialize(lambda: prepare.user_segments(prepare.user_activity(window)), spark, "segments", p)
     sample = materialize(lambda: prepare.stratified_user_sample(segments, target, seed=seed), spark, "user_sample", p)
-    tx = prepare.restrict(ctx.purchases, sample, "customer_id")
-    split = materialize(lambda: prepare.temporal_split(tx, ctx.horizon), spark, "temporal_split", p)
-    materialize(lambda: prepare.item_filter(tx, ctx.horizon), spark, "item_filter", p)
+    log_rows = prepare.filtered_purchase_log(ctx.purchases, ctx.horizon)
+    split = materialize(lambda: prepare.restrict(log_rows, sample, "customer_id"), spark, "temporal_split", p)
+    materialize(lambda: prepare.restrict(ctx.articles, split.select("article_id"), "article_id"), spark, "kept_articles", p)
+    materialize(lambda: prepare.restrict(ctx.customers, sample, "customer_id"), spark, "kept_customers", p)
     materialize(lambda: prepare.ground_truth(split.where("split = 'validation'")), spark, "ground_truth", p)
-    manifest = prepare.dataset_manifest(tx, ctx.horizon).first()
+    manifest = prepare.dataset_manifest(split, ctx.horizon).first()
     write_json_document(spark, "training_manifest", manifest.asDict() if manifest else {})
     return split
 

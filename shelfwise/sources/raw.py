@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.stages import materialize, null_counts
-from shelfwise.sources.tables import SCHEMAS, read_table
+from shelfwise.sources.stages import materialize, null_counts, source_version
+from shelfwise.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def raw_load_typed(spark: SparkSession, data_dir: str, root: str | None = None)
     """Load, validate and stage the three inputs; return the typed purchase log.
 
     Null counts per column and table are logged. Stage tables are keyed by
-    the source folder, so a restart reads the finished copies.
+    the source folder and its files' versions, so a restart reads the finished
+    copies and a new load is staged anew.
     """
     tables = {name: read_table(spark, data_dir, name) for name in ("purchases", "customers", "articles")}
     counts = None
@@ -55,7 +56,7 @@ def raw_load_typed(spark: SparkSession, data_dir: str, root: str | None = None)
         part = null_counts(df, name)
         counts = part if counts is None else counts.unionByName(part)
     log.info("null counts: %s", [tuple(r) for r in counts.where("nulls > 0").collect()])
-    params = {"source": data_dir}
+    params = {"source": data_dir, "version": source_version(spark, *(table_path(data_dir, name) for name in tables))}
     staged = {
         "purchases": materialize(lambda: typed_purchase_log(tables["purchases"]), spark, "typed_purchases", params, root),
         "customers": materialize(tables["customers"], spark, "typed_customers", params, root),

@@ -1,6 +1,7 @@
 """Stage tables and report files.
 
 A stage table is written once per set of parameters and reused afterwards.
+Jobs put ``source_version`` among the parameters, so changed inputs are staged anew.
 Each write goes to a fresh attempt folder inside the stage folder. Only
 after the data write has committed is a small ``done-<attempt>`` marker
 table written beside it, so a marker proves a finished attempt while an
@@ -28,6 +29,18 @@ def stage_folder(spark: SparkSession, name: str, params: dict | None = None, roo
     return f"{(root or output_root(spark) + '/stages').rstrip('/')}/{name}-{tag}"
 
 
+def source_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and modification times of input files.
+
+    As part of a stage's parameters it makes a changed input a new stage. Only
+    the file listing is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    mixed = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count("*"), F.bit_xor(mixed), F.sum(F.shiftright(mixed, 20))).first()
+    return "-".join(map(str, row))
+
+
 def finished_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Attempt folders of ``folder`` whose completion marker exists, sorted."""
     try:

@@ -106,13 +106,8 @@ SCHEMAS = {
 }
 
 # Columns a table cannot do without; a load fails when one is absent.
-REQUIRED_COLUMNS = {
-    "purchases": ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"],
-    "customers": ["customer_id", "fn", "active", "age"],
-    "articles": ["article_id", "product_type_no"],
-    "images": ["path", "content"],
-    "model_scores": ["model", "customer_id", "article_id", "pred_score"],
-}
+#: A table must have every declared column but those that say when a row or file came.
+REQUIRED_COLUMNS = {name: [c for c in schema.fieldNames() if c not in ("loaded_at", "modification_time", "length")] for name, schema in SCHEMAS.items()}
 
 
 def table_path(data_dir: str, name: str) -> str:

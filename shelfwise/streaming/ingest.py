@@ -71,7 +71,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
         F.col("article_id").cast("long"),
         F.col("price").cast("float"),
         F.col("sales_channel_id").cast("tinyint"),
-        "loaded_at",
+        F.col("loaded_at").cast("timestamp"),
     )
 
 

@@ -37,6 +37,8 @@ CASES = {
 CASES.update(
     {
         "trailing_window": (prepare.run_trailing_window, prepare.TRAILING_WINDOW_SQL),
+        "filtered_purchase_log": (prepare.run_filtered_purchase_log, prepare.FILTERED_PURCHASE_LOG_SQL),
+        "basket_size_profile": (profile.run_basket_size_profile, profile.BASKET_SIZE_PROFILE_SQL),
         "user_activity": (prepare.run_user_activity, prepare.USER_ACTIVITY_SQL),
         "user_segments": (prepare.run_user_segments, prepare.USER_SEGMENTS_SQL),
         "stratum_quotas": (prepare.run_stratum_quotas, prepare.STRATUM_QUOTAS_SQL),

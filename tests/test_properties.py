@@ -253,8 +253,7 @@ def read_table_count(spark, folder):
     return read_table(spark, folder, "purchases").count()
 
 
-@pytest.mark.parametrize("hot", [5, 40])
-def test_hot_key_neighbors_equal_plain_top_k(spark, ctx, hot):
+def test_grouped_neighbors_equal_plain_top_k(spark, ctx):
     from pyspark.sql import Window
 
     from shelfwise.operators.features import candidate_pairs
@@ -266,10 +265,10 @@ def test_hot_key_neighbors_equal_plain_top_k(spark, ctx, hot):
         ("article_id", "customer_id", "other_article_id", candidate_pairs(ctx.model_scores).select("article_id")),
     ]:
         fast = similarity.top_cosine_neighbors(
-            counts, entity, via, "purchase_count", other, tg, 7, hot_audience=hot, pair_budget=0
+            counts, entity, via, "purchase_count", other, tg, 7
         )
         plain = similarity.cosine_pairs(counts, entity, via, "purchase_count", other, tg).where("similarity > 0")
-        w = Window.partitionBy(entity).orderBy(F.col("similarity").desc(), F.col(other))
+        w = Window.partitionBy(entity).orderBy(F.round("similarity", 9).desc(), F.col(other))
         plain = plain.withColumn("_r", F.row_number().over(w)).where("_r <= 7").drop("_r")
         a = {(r[0], r[1]): r[2] for r in fast.collect()}
         b = {(r[0], r[1]): r[2] for r in plain.collect()}
@@ -283,3 +282,46 @@ def test_approx_user_neighbors_recall_small_log(spark, sf0001):
     exact = {(r[0], r[1]) for r in similarity.user_neighbors(small.purchases, small.horizon).select("customer_id", "neighbor_id").collect()}
     approx = {(r[0], r[1]) for r in similarity.approx_user_neighbors(small.purchases, small.horizon).collect()}
     assert exact and len(exact & approx) / len(exact) >= 0.9
+
+
+def test_changed_input_is_staged_anew(spark, sf0001, tmp_path):
+    import shutil
+
+    from shelfwise.sources import raw
+    from shelfwise.sources.tables import read_table
+
+    for name in ("purchases", "customers", "articles"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    folder, root = str(tmp_path), str(tmp_path / "stages")
+    rows = read_table(spark, sf0001, "purchases")
+    first = raw.raw_load_typed(spark, folder, root=root)
+    assert first.count() == rows.count()
+    assert raw.raw_load_typed(spark, folder, root=root).inputFiles() == first.inputFiles()
+    (tmp_path / "more").mkdir()
+    rows.limit(10).coalesce(1).write.parquet(str(tmp_path / "more" / "part"))
+    part = next((tmp_path / "more" / "part").glob("*.parquet"))
+    shutil.copy(part, tmp_path / "purchases.parquet")
+    spark.catalog.clearCache()
+    assert raw.raw_load_typed(spark, folder, root=root).count() == 10
+
+
+def test_boosting_adds_trees_that_help(spark, sf0001):
+    from shelfwise.operators import rankers
+
+    data = rankers.reranker_data(JobContext(spark, sf0001))
+    model = rankers.fit_gbt(data, rounds=None)
+    gbt = model.stages[-1]
+    losses = gbt.evaluateEachIteration(model.stages[0].transform(data.train.where("is_val")).select("features", "label"))
+    assert gbt.getNumTrees > 1
+    assert losses[-1] == min(losses) < losses[0]
+
+
+def test_equal_similarities_rank_by_id(spark):
+    # Made-up counts: every customer but c0 has the same direction, with other lengths.
+    rows = [("c0", 1, 1), ("c0", 2, 2)] + [(f"c{i}", a, a * i) for i in range(1, 9) for a in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "customer_id string, article_id long, n long")
+    got = similarity.top_cosine_neighbors(df, "customer_id", "article_id", "n", "other", df.select("customer_id"), 3)
+    found = {}
+    for r in got.collect():
+        found.setdefault(r.customer_id, set()).add(r.other)
+    assert found["c0"] == {"c1", "c2", "c3"} and found["c1"] == {"c2", "c3", "c4"} and found["c8"] == {"c1", "c2", "c3"}
