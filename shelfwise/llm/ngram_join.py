@@ -42,6 +42,7 @@ TASK_KEYS = 1_000_000
 SKETCH = 128
 LEAST_GRAMS = 3  #: n-grams of a segment that serves as a key
 LEAST_SEGMENTS = 46  #: segments of a set, over all ways to cut it
+FILTER_BITS = 1 << 25  #: of the filter that spares texts a needless shuffle
 
 KEYS = {"key": np.uint64, "doc": np.int64}
 PAIRS = {"a": np.int64, "b": np.int64}
@@ -226,6 +227,22 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, pe
     return links
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is one of ``ids`` (node), and by chance a few others.
+
+    Hashed ids set bits in bitmaps that together have ``FILTER_BITS`` bits for
+    any corpus. They go to every task, so texts that nothing is compared with
+    mostly stay out of the join that follows.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    slots = ids.select(slot("node").alias("slot")).withColumn("bucket", F.bitmap_bucket_number("slot"))
+    bits = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    place = F.bitmap_bit_position(slot("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    fits = (F.bitmap_bucket_number(slot("doc_id")) == F.col("bucket")) & (F.getbit(byte, place % 8) == 1)
+    return docs.join(F.broadcast(bits), fits, "left_semi")
+
+
 def linked_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """Each document of ``docs`` (doc_id, text) with its group of linked documents.
 
@@ -273,7 +290,7 @@ def linked_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, block
             links += joining_links(ids[a:b], sets[a:b], own[a:b], percent)
         return pa.table([pa.array([x[0] for x in links], pa.int64()), pa.array([x[1] for x in links], pa.int64())], ["a", "b"])
 
-    texts = members.join(_texts(docs).where("text IS NOT NULL"), "doc_id")
+    texts = members.join(likely_among(_texts(docs).where("text IS NOT NULL"), loose), "doc_id")
     links = texts.groupBy("part", "low", "high").applyInArrow(compare, "a long, b long")
     linked = components(links).withColumnRenamed("node", "first")
     return known.join(linked, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

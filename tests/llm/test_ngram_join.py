@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from shelfwise.llm.ngram_join import linked_groups, segment_keys
+from shelfwise.llm.ngram_join import likely_among, linked_groups, segment_keys
 
 
 def brute_force(docs, n, percent):
@@ -68,3 +68,12 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, linked_groups(df, 4, 85).collect()), key=str)
     assert got == [(3, 1, 3), (3, 1, 3), (4, 1, 3), (None, 1, None)]
     assert linked_groups(df.limit(0)).collect() == []
+
+
+def test_filter_keeps_every_listed_document(spark):
+    docs = spark.range(-50, 20000).withColumnRenamed("id", "doc_id")
+    listed = spark.range(-50, 20000, 9).withColumnRenamed("id", "node")
+    found = {r.doc_id for r in likely_among(docs, listed).collect()}
+    assert found >= set(range(-50, 20000, 9))
+    assert len(found) < 2400
+    assert likely_among(docs, listed.where("node > 30000")).isEmpty()
