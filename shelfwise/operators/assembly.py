@@ -76,14 +76,15 @@ def assemble_features(
         groups["interaction"] += [c for c in part.columns if c not in KEYS]
 
     if candidates is not None:
-        cand = candidates.select(*KEYS, *STRATEGY_SCORES, "n_strategies")
+        scores = STRATEGY_SCORES + [c for c in ["text_similarity_score"] if c in candidates.columns]
+        cand = candidates.select(*KEYS, *scores, "n_strategies")
         table = (
             table.join(cand, KEYS, "left")
             .join(feat.rank_features(candidates), KEYS, "left")
             .join(feat.copurchase_features(candidates), KEYS, "left")
         )
         groups["candidate"] = (
-            STRATEGY_SCORES
+            scores
             + ["n_strategies"]
             + [f"{s}_rank" for s in STRATEGY_SCORES]
             + ["overall_rank", "copurchase_score_normalized", "has_copurchase_signal"]

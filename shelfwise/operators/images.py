@@ -84,13 +84,8 @@ def stand_in_vector(content: str = "content") -> F.Column:
 
 def readable_vectors(catalog: DataFrame, images: DataFrame) -> DataFrame:
     """``(article_id, image_vector)`` for articles whose found file is readable."""
-    files = images.select("path", "content").dropDuplicates(["path"])
-    return (
-        catalog.where("has_image")
-        .join(files, "path")
-        .where(readable())
-        .select("article_id", stand_in_vector().alias("image_vector"))
-    )
+    files = images.where(readable()).select("path", stand_in_vector().alias("image_vector")).dropDuplicates(["path"])
+    return catalog.where("has_image").join(files, "path").select("article_id", "image_vector")
 
 
 def fill_missing_vectors(articles: DataFrame, vectors: DataFrame, dim: int = STAND_IN_WIDTH) -> DataFrame:
@@ -147,13 +142,13 @@ def embed_images(
     """Batch inference with a caller-supplied encoder; unreadable files get zeros.
 
     ``encoder_factory`` is called once per Python worker process and must
-    return an object with ``dim`` and ``encode(list[bytes])``.
+    return an object with ``dim`` and ``encode(list[bytes])``. Files are encoded
+    where they are read, so only their vectors are shuffled.
     """
     import pandas as pd
 
     dim = int(encoder_factory().dim)
-    files = images.select("path", "content").dropDuplicates(["path"])
-    rows = catalog.where("has_image").join(files, "path").select("article_id", "content", readable().alias("ok"))
+    files = images.select("path", "content", F.coalesce(readable(), F.lit(False)).alias("ok"))
 
     def run(batches):
         encoder = encoder_factory()
@@ -165,10 +160,11 @@ def embed_images(
                 if ok.any():
                     vecs[ok] = encoder.encode([bytes(b) for b in part["content"][ok]])
                 yield pd.DataFrame(
-                    {"article_id": part["article_id"].to_numpy(), "embedding": list(vecs.astype(np.float64)), "readable": ok}
+                    {"path": part["path"].to_numpy(), "embedding": list(vecs.astype(np.float64)), "readable": ok}
                 )
 
-    return rows.mapInPandas(run, "article_id long, embedding array<double>, readable boolean")
+    vectors = files.mapInPandas(run, "path string, embedding array<double>, readable boolean").dropDuplicates(["path"])
+    return catalog.where("has_image").join(vectors, "path").select("article_id", "embedding", "readable")
 
 
 def project_vectors(vectors: DataFrame, dims: int, col: str = "embedding") -> DataFrame:

@@ -216,10 +216,11 @@ def fit_imputer(customers: DataFrame, fit_keys: DataFrame) -> DataFrame:
     """Fill values from the fit customers: exact medians for numbers, modes
     (ties to the smallest value) for text. One row."""
     fit = customers.join(fit_keys.select("customer_id").distinct(), "customer_id", "left_semi")
-    return fit.agg(
-        *[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_ATTRIBUTES],
-        *[F.mode(F.col(c), True).alias(c) for c in TEXT_ATTRIBUTES],
-    )
+    fills = fit.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_ATTRIBUTES])
+    for c in TEXT_ATTRIBUTES:  # counted in parallel: there can be as many postcodes as customers
+        counts = fit.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        fills = attach_row(fills, counts.agg(F.min_by(c, F.struct(-F.col("_n"), F.col(c))).alias(c)))
+    return fills
 
 
 def apply_imputer(customers: DataFrame, fills: DataFrame) -> DataFrame:

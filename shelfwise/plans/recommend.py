@@ -50,7 +50,7 @@ def run_top12_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ctx = JobContext(spark, data_dir)
     recs = write_stage(top12_recommendations(ctx.train, ctx.horizon), spark, "top12_recommendations")
-    folder = write_csv_report(submission_strings(recs), spark, "top12_submission")
+    folder = write_csv_report(submission_strings(recs), spark, "top12_submission", one_file=False)
     score = map_at_k_lists(recs, distinct_truth(ctx.validation), k=12).first()
     log.info("submission written to %s; MAP@12 = %s", folder, score["map"] if score else None)
     return recs

@@ -93,14 +93,14 @@ def write_stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def write_csv_report(df: DataFrame, spark: SparkSession, name: str) -> str:
-    """Write ``df`` as one CSV file with a header; return its folder.
+def write_csv_report(df: DataFrame, spark: SparkSession, name: str, one_file: bool = True) -> str:
+    """Write ``df`` as CSV with a header; return its folder.
 
-    Reports are small (leaderboards, importances, a submission of one row per
-    customer); the single output file is what their readers expect.
+    Small reports such as leaderboards are one file. Tables that grow with the
+    customers, such as submissions, are written in parts, each with a header.
     """
     target = f"{run_folder(spark, name)}/csv"
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(target)
+    (df.coalesce(1) if one_file else df).write.mode("errorifexists").option("header", True).csv(target)
     return target
 
 

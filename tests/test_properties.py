@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -325,3 +326,30 @@ def test_equal_similarities_rank_by_id(spark):
     for r in got.collect():
         found.setdefault(r.customer_id, set()).add(r.other)
     assert found["c0"] == {"c1", "c2", "c3"} and found["c1"] == {"c2", "c3", "c4"} and found["c8"] == {"c1", "c2", "c3"}
+
+
+def test_each_article_gets_the_vector_of_its_own_file(spark):
+    # The files are made up: a JPEG-like one, its repeated row, and a broken one.
+    from shelfwise.operators.images import ByteProfileEncoder, embed_images, readable_vectors
+
+    good = b"\xff\xd8" + bytes(range(60)) + b"\xff\xd9"
+    files = spark.createDataFrame([("a", good), ("a", good), ("b", b"broken"), ("c", None)], "path string, content binary")
+    catalog = spark.createDataFrame([(1, "a", True), (2, "b", True), (3, "c", True), (4, None, False)], "article_id long, path string, has_image boolean")
+    found = {r.article_id: r for r in embed_images(catalog, files).collect()}
+    assert sorted(found) == [1, 2, 3]
+    assert np.allclose(found[1].embedding, ByteProfileEncoder().encode([good])[0])
+    assert not found[2].readable and not any(found[2].embedding) and not found[3].readable
+    vectors = readable_vectors(catalog, files).collect()
+    assert [r.article_id for r in vectors] == [1]
+    assert np.allclose(vectors[0].image_vector, [x / 255 for x in good[20:36]])
+
+
+def test_feature_table_keeps_the_text_score(spark):
+    from shelfwise.operators.assembly import KEYS, assemble_features
+    from shelfwise.operators.candidates import behavioural_candidates
+
+    ctx = JobContext(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    candidates = behavioural_candidates(ctx).limit(20).withColumn("text_similarity_score", F.lit(0.25)).persist()
+    built = assemble_features(ctx, candidates.select(*KEYS), candidates)
+    assert "text_similarity_score" in built.groups["candidate"]
+    assert {r.text_similarity_score for r in built.table.select("text_similarity_score").collect()} == {0.25}
