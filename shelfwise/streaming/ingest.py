@@ -20,6 +20,7 @@ reads them with the declared schema, file by file in arrival order.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,12 @@ from shelfwise.functions.workspace import run_folder
 from shelfwise.functions.joins import attach_row
 from shelfwise.operators.candidates import time_decay
 from shelfwise.sources.stages import materialize
-from shelfwise.sources.tables import PURCHASES_SCHEMA, table_path
+from shelfwise.sources.tables import PURCHASES_SCHEMA, read_table
 
 log = logging.getLogger(__name__)
 
 PURCHASE_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id", "loaded_at"]
+FILES_PER_BATCH = 1000  #: of a replayed load
 
 
 def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -143,21 +145,34 @@ def stream_item_popularity(spark: SparkSession, landing: str, work: str, files_p
 # Jobs over a data folder
 
 
-def table_pattern(data_dir: str, name: str) -> str:
-    """A glob that matches exactly the table's path, file or folder.
+def replay_loads(purchases: DataFrame, landing: str, unit: str = "quarter") -> Iterator[str]:
+    """Land a finished purchase log again, one ``unit`` of ``loaded_at`` at a time.
 
-    File stream sources take a folder or a pattern; a pattern lets a table
-    stored as one file stream like a landing folder with one load.
+    Each step writes the next loads below ``landing`` and yields a pattern for all
+    that has landed, so a stream that runs between the steps sees the loads in the
+    order in which they came. Rows without ``loaded_at`` land first.
     """
-    path = table_path(data_dir, name)
-    return f"{path[:-1]}[{path[-1]}]"
+    period = F.date_trunc(unit, "loaded_at")
+    periods = [r.period for r in purchases.select(period.alias("period")).distinct().orderBy("period").collect()]
+    for n, start in enumerate(periods or [None]):
+        rows = purchases.where(period.eqNullSafe(F.lit(start)))
+        if start is not None:  # a plain range, which the scan can use to skip row groups
+            rows = rows.where(F.col("loaded_at") >= F.lit(start))
+        rows.write.parquet(f"{landing}/load-{n:05d}")
+        yield f"{landing}/*"
 
 
 def run_purchase_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the purchase log, load after load, into a table partitioned by day."""
     folder = run_folder(spark, "purchase_stream_ingest")
-    return ingest_purchases(spark, table_pattern(data_dir, "purchases"), f"{folder}/table", f"{folder}/checkpoint")
+    for landed in replay_loads(read_table(spark, data_dir, "purchases"), f"{folder}/landing"):
+        table = ingest_purchases(spark, landed, f"{folder}/table", f"{folder}/checkpoint", FILES_PER_BATCH)
+    return table
 
 
 def run_streaming_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article popularity, brought up to date after each load of the purchase log."""
     folder = run_folder(spark, "streaming_item_popularity")
-    return stream_item_popularity(spark, table_pattern(data_dir, "purchases"), folder)
+    for landed in replay_loads(read_table(spark, data_dir, "purchases"), f"{folder}/landing"):
+        popularity = stream_item_popularity(spark, landed, folder, FILES_PER_BATCH)
+    return popularity

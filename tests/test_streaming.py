@@ -63,3 +63,16 @@ def test_streaming_popularity_equals_batch(spark, loads):
         assert live[a].unique_buyers == r.unique_buyers
         assert math.isclose(live[a].weighted_purchases, r.weighted_purchases, rel_tol=1e-9)
         assert math.isclose(live[a].popularity_score, r.popularity_score, rel_tol=1e-9)
+
+
+def test_replayed_loads_stream_in_order(spark, sf001):
+    """Each step adds later loads only, and in the end every row has landed once."""
+    purchases = read_table(spark, sf001, "purchases")
+    work = tempfile.mkdtemp(prefix="shelfwise-replay-")
+    latest, sizes = None, []
+    for n, landed in enumerate(ingest.replay_loads(purchases, f"{work}/landing", "year")):
+        load = spark.read.parquet(f"{work}/landing/load-{n:05d}").agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        assert latest is None or load[0] > latest
+        latest = load[1]
+        sizes.append(spark.read.parquet(landed).count())
+    assert len(sizes) >= 3 and sizes == sorted(sizes) and sizes[-1] == purchases.count()
