@@ -31,7 +31,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.workspace import cut_lineage
@@ -231,6 +231,16 @@ class BoostedRanker:
             )
         return data.select(F.lit(name).alias("model"), *KEYS, "pred_score")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        PipelineModel(self.trees).write().save(f"{path}/trees")
+        spark.createDataFrame([(self.rate, self.columns)], "rate double, columns array<string>").write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedRanker:
+        settings = spark.read.parquet(f"{path}/settings").first()
+        return cls(PipelineModel.load(f"{path}/trees").stages, settings.rate, settings.columns)
+
 
 def fit_ranking_booster(
     data: RerankerData,
@@ -427,6 +437,21 @@ class TowerModel:
         out = rows.select(*KEYS, *cols).mapInPandas(run, "customer_id string, article_id long, pred_score double")
         return out.select(F.lit(name).alias("model"), *KEYS, "pred_score")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        rows = [("weights", k, list(v.shape), v.ravel().tolist(), None) for k, v in self.params.items()]
+        for place, (t, columns) in enumerate(self.towers.items()):
+            rows.append(("mean", t, [place], self.mean[t].tolist(), columns))
+            rows.append(("std", t, [place], self.std[t].tolist(), columns))
+        spark.createDataFrame(rows, "kind string, name string, shape array<int>, numbers array<double>, columns array<string>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TowerModel:
+        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.shape)
+        params = {r.name: np.array(r.numbers).reshape(r.shape) for r in rows if r.kind == "weights"}
+        mean, std = ({r.name: np.array(r.numbers) for r in rows if r.kind == kind} for kind in ("mean", "std"))
+        return cls(params, {r.name: r.columns for r in rows if r.kind == "mean"}, mean, std)
+
 
 def tower_groups(ft: FeatureTable, columns: list[str]) -> dict[str, list[str]]:
     cols = set(columns)

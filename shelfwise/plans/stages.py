@@ -33,7 +33,7 @@ from shelfwise.operators.features import candidate_pairs
 from shelfwise.operators.metrics import distinct_truth, map_at_k
 from shelfwise.operators.text import text_recall
 from shelfwise.plans.context import JobContext
-from shelfwise.sources.stages import materialize, source_version, write_json_document
+from shelfwise.sources.stages import materialize, source_version, write_json_document, write_stage
 from shelfwise.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage four; returns hold-out scores of every trained reranker and saves
-    the boosted-tree models."""
+    the models that gave them."""
     ctx = JobContext(spark, data_dir)
     data = rankers.reranker_data(ctx, with_images=True)
     folder = run_folder(spark, "rerankers")
@@ -101,13 +101,15 @@ def reranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
         model.write().save(f"{folder}/{preset.name}")
         outputs.append(rankers.score_pairs(model, data.test, preset.name))
     lambdarank, _ = rankers.fit_ranking_booster(data, "lambdarank")
+    lambdarank.save(spark, f"{folder}/lambdarank")
     outputs.append(lambdarank.score(data.test, "lambdarank"))
     towers, _ = rankers.fit_towers(data)
+    towers.save(spark, f"{folder}/two_tower")
     outputs.append(towers.score(data.test, "two_tower"))
     scores = outputs[0]
     for o in outputs[1:]:
         scores = scores.unionByName(o)
-    scores = materialize(scores, spark, "reranker_scores", _params(ctx))
+    scores = write_stage(scores, spark, "reranker_scores")
     board = map_at_k(scores, data.truth).where(F.col("variant") == "standard").collect()
     log.info("hold-out MAP@12: %s", {r["model"]: r["map"] for r in board})
     return scores
@@ -155,11 +157,12 @@ def sequence_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = sequences.sequence_cohort(ctx.model_scores)
     vocab = materialize(lambda: sequences.item_vocabulary(ctx.purchases, cohort), spark, "vocabulary", _params(ctx))
     seqs = materialize(lambda: sequences.user_sequences(ctx.train, cohort, vocab), spark, "sequences", _params(ctx))
-    materialize(lambda: sequences.masked_sequences(seqs, vocab.count()), spark, "masked_sequences", _params(ctx))
-    model = sequences.next_item_model(seqs)
+    epochs = sequences.TRAINING_EPOCHS
+    masked = materialize(lambda: sequences.masked_sequences(seqs, vocab.count(), epochs=epochs), spark, "masked_sequences", _params(ctx, epochs=epochs))
+    model = sequences.next_item_model(masked)
     contexts = sequences.scoring_context(seqs, cohort)
     scores = sequences.next_item_scorer(candidate_pairs(ctx.model_scores), contexts, model, vocab)
-    scores = materialize(scores, spark, "next_item_scores", _params(ctx))
+    scores = materialize(scores, spark, "next_item_scores", _params(ctx, epochs=epochs))
     m = map_at_k(scores.select(F.lit("next_item").alias("model"), *KEYS, F.col("score").alias("pred_score")), distinct_truth(ctx.validation))
     row = m.where(F.col("variant") == "standard").first()
     log.info("next-item MAP@12: %s", row["map"] if row else None)
