@@ -89,17 +89,20 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's segments. Linked but different sets share one at least.
 
     Sets so small that linked ones differ in two n-grams at most have no segments
-    but every subset that lacks up to two of their n-grams.
+    but every subset that lacks up to two of their n-grams. Larger sets that can
+    link to such a small one have both.
     """
-    size = len(grams)
-    if most_apart(size + size * 100 // percent, percent) <= 2:
-        if most_apart(size + size * 100 // percent, percent) == 0:
-            return np.zeros(0, np.uint64)  # linked sets of this size are equal
+    size, keys = len(grams), []
+    apart = [most_apart(k + k * 100 // percent, percent) for k in (size, -(-size * percent // 100))]
+    if apart[0] == 0:
+        return np.zeros(0, np.uint64)  # linked sets of this size are equal
+    if apart[1] <= 2:
         each = mix(grams, 12)
         one = each.sum() - each
         a, b = np.triu_indices(size, 1)
-        return mix(np.concatenate([each.sum()[None], one, one[a] - each[b]]), 13)
-    keys = []
+        keys.append(mix(np.concatenate([each.sum()[None], one, one[a] - each[b]]), 13))
+    if apart[0] <= 2:
+        return keys[0]
     for number, bound in size_classes(len(grams), percent):
         fragments = most_apart(2 * bound, percent) + 1
         if fragments == 1:

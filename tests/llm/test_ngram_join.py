@@ -63,6 +63,26 @@ def test_linked_sets_share_a_segment():
                 assert np.isin(segment_keys(left, 85), segment_keys(right, 85)).any()
 
 
+def test_every_pair_of_small_sizes_shares_a_key():
+    rng = np.random.default_rng(5)
+    for percent in (80, 85):
+        for small in range(1, 31):
+            for large in range(small, small * 100 // percent + 1):
+                for common in range(1, small + 1):
+                    if common == large or 100 * common < percent * (small + large - common):
+                        continue
+                    grams = rng.integers(0, 1 << 63, small + large - common, dtype=np.uint64)
+                    left, right = np.sort(grams[:small]), np.sort(grams[small - common :])
+                    assert np.isin(segment_keys(left, percent), segment_keys(right, percent)).any(), (percent, small, large, common)
+
+
+def test_one_more_word_keeps_texts_linked(spark):
+    for n, percent, size in ((4, 85, 19), (5, 80, 15)):
+        words = [f"w{k}" for k in range(size + 1)]
+        df = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words))], "doc_id long, text string")
+        assert {r.component_id for r in linked_groups(df, n, percent).collect()} == {1}
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (4, "a b c d")], "doc_id long, text string")
     got = sorted(map(tuple, linked_groups(df, 4, 85).collect()), key=str)
