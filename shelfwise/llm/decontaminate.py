@@ -3,8 +3,9 @@
 A spaced seed is a fixed mask over consecutive words that looks at some positions
 and ignores the others. Masked windows of benchmark items and of documents are
 hashed and joined; an equal hash is a hit that tolerates any word at the ignored
-positions. Around each hit the two texts are laid side by side, word for word,
-and a passage counts when enough words agree over its full length.
+positions. At each hit the two windows are compared word for word, and a passage
+counts when enough words agree. The masks of a window leave out every choice of
+words that may differ, so no such passage is missed.
 
 The benchmark's hashes go to the tasks in blocks of bounded size, one pass over
 the documents for each block, so neither side of the join is ever shuffled.
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,84 +24,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import table
-from shelfwise.llm.words import Words, group_edges, mix, words_of
+from shelfwise.llm.words import Words, group_edges, ragged, runs, slices, words_of
 
-#: 1: the word must agree, 0: any word will do. Every passage of 13 words in which
-#: one word differs, and most in which two do, fits one of them somewhere.
-MASKS = ("11111111", "1101100110111", "1110010100111")
 SPAN = 13
 AGREE = 0.8
 BLOCK_WORDS = 1 << 20  #: benchmark words that a task holds at most
+MOST_MASKS = 20  #: of a window, unless more words may differ
+HITS = 1 << 20  #: compared at a time
 
 
-def masked(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """Hashes of every window of the mask's length, ignored positions left out."""
-    size = len(hashes) - len(mask) + 1
-    total = np.zeros(max(size, 0), np.uint64)
-    for k, look in enumerate(mask):
-        if look == "1" and size > 0:
-            total = total * np.uint64(0xD1342543DE82EF95) + hashes[k : k + size]
-    return mix(total, int(mask, 2))
+def masks(size: int, agree: float) -> list[list[tuple[int, int]]]:
+    """Masks over ``size`` words, each as start and length of the pieces it looks at.
+
+    The words are cut into more pieces than words may differ, by up to three, and
+    each choice of that many pieces is a mask. So one mask at least sees no
+    difference.
+    """
+    differ = size - max(1, ceil(agree * size))
+    whole = next(k for k in (3, 2, 1) if k == 1 or (differ + k <= size and comb(differ + k, k) <= MOST_MASKS))
+    cuts = [size * k // (differ + whole) for k in range(differ + whole + 1)]
+    return [[(cuts[k], cuts[k + 1] - cuts[k]) for k in kept] for kept in combinations(range(differ + whole), whole)]
+
+
+def masked(pieces: dict[int, np.ndarray], mask: list[tuple[int, int]], count: int) -> np.ndarray:
+    """Hashes of the first ``count`` windows, ignored positions left out.
+    ``pieces`` has the hashes of all runs of each length."""
+    total = np.zeros(count, np.uint64)
+    for start, length in mask:
+        total = total * np.uint64(0xD1342543DE82EF95) + pieces[length][start : start + count]
+    return total
 
 
 class Benchmark:
-    """The masked windows of some benchmark items, ready to be looked up."""
+    """The masked windows of some benchmark items, ready to be looked up. A window
+    has ``span`` words, or all words of a shorter item."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], span: int, agree: float):
         found = [w for _, w in words_of(pa.array(texts, pa.string()), lower=True)]
+        self.agree = agree
         self.words = np.concatenate([np.zeros(0, np.uint64), *(w.hash for w in found)])
         self.item = np.concatenate([np.zeros(0, np.int64), *(w.text + row for row, w in zip(np.cumsum([0, *(w.rows for w in found)]), found))])
-        self.first = np.searchsorted(self.item, np.arange(len(texts) + 1))
+        sizes = np.minimum(np.bincount(self.item, minlength=len(texts)), span)
+        chosen = {size: masks(size, agree) for size in np.unique(sizes[sizes > 0]).tolist()}
+        self.lengths = {length for some in chosen.values() for mask in some for _, length in mask}
+        pieces = {n: runs(self.words, n) for n in self.lengths}
         self.seeds = []
-        for mask in MASKS:
-            hashes = masked(self.words, mask)
-            at = np.flatnonzero(self.item[: len(hashes)] == self.item[len(mask) - 1 :]) if len(hashes) else np.zeros(0, np.int64)
-            order = at[np.argsort(hashes[at], kind="stable")]
-            bits = np.zeros(1 << 22, bool)
-            bits[(hashes[at] >> np.uint64(42)).astype(np.int64)] = True
-            self.seeds.append((mask, hashes[order], order, bits))
-
-    def passages(self, w: Words, span: int, agree: float) -> dict[str, np.ndarray]:
+        for size, some in chosen.items():
+            count = len(self.words) - size + 1
+            at = np.flatnonzero((self.item[:count] == self.item[size - 1 :]) & (sizes[self.item[:count]] == size))
+            width = min(22, max(16, (16 * len(at)).bit_length()))
+            for mask in some:
+                hashes = masked(pieces, mask, count)[at]
+                order = np.argsort(hashes, kind="stable")
+                bits = np.zeros(1 << width, bool)
+                bits[(hashes >> np.uint64(64 - width)).astype(np.int64)] = True
+                self.seeds.append((size, mask, hashes[order], at[order], bits, np.uint64(64 - width)))
+
+    def passages(self, w: Words) -> dict[str, np.ndarray]:
         """For each text and item that share a passage, how many words agree in the
-        best window of ``span`` words (or of the whole item if it is shorter)."""
-        texts, shifts, ats = [], [], []
-        for mask, hashes, order, bits in self.seeds:
-            own = masked(w.hash, mask)
-            at = np.flatnonzero(bits[(own >> np.uint64(42)).astype(np.int64)])
-            at = at[w.text[at] == w.text[at + len(mask) - 1]]
-            low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], side="right")
-            for k in np.flatnonzero(high > low):
-                ats.append(order[low[k] : high[k]])
-                shifts.append(np.full(high[k] - low[k], at[k]) - ats[-1])
-                texts.append(np.full(high[k] - low[k], w.text[at[k]]))
-        if not texts:
-            return {"text": np.zeros(0, np.int64), "item": np.zeros(0, np.int64), "words": np.zeros(0, np.int64)}
-        text, shift, at = map(np.concatenate, (texts, shifts, ats))
-        item = self.item[at]
-        order = np.lexsort((shift, item, text))
-        lines = order[group_edges(text[order], item[order], shift[order])[:-1]]
-        best: dict[tuple[int, int], int] = {}
-        for t, i, s in zip(text[lines].tolist(), item[lines].tolist(), shift[lines].tolist()):
-            a = max(self.first[i], w.first[t] - s)
-            b = min(self.first[i + 1], w.first[t + 1] - s)
-            size = min(span, self.first[i + 1] - self.first[i])
-            if b - a >= size:
-                equal = np.append(0, np.cumsum(self.words[a:b] == w.hash[a + s : b + s]))
-                most = int((equal[size:] - equal[:-size]).max())
-                if most >= agree * size:
-                    best[t, i] = max(best.get((t, i), 0), most)
-        found = np.array([(*k, v) for k, v in best.items()], np.int64).reshape(-1, 3)
-        return {"text": found[:, 0], "item": found[:, 1], "words": found[:, 2]}
+        best window."""
+        pieces = {n: runs(w.hash, n) for n in self.lengths}
+        found = [np.zeros((3, 0), np.int64)]
+        for size, mask, hashes, order, bits, shift in self.seeds:
+            own = masked(pieces, mask, len(w.hash) - size + 1) if len(w.hash) >= size else w.hash[:0]
+            at = np.flatnonzero(bits[(own >> shift).astype(np.int64)])
+            at = at[w.text[at] == w.text[at + size - 1]]
+            low = np.searchsorted(hashes, own[at])
+            hits = np.searchsorted(hashes, own[at], side="right") - low
+            for a, b in slices(np.append(0, np.cumsum(hits)), HITS):
+                here, there = np.repeat(at[a:b], hits[a:b]), order[ragged(low[a:b], hits[a:b])]
+                equal = np.zeros(len(here), np.int64)
+                for k in range(size):
+                    equal += w.hash[here + k] == self.words[there + k]
+                good = equal >= self.agree * size
+                found.append(_best(np.stack([w.text[here], self.item[there], equal])[:, good]))
+        return dict(zip(("text", "item", "words"), _best(np.concatenate(found, 1))))
+
+
+def _best(found: np.ndarray) -> np.ndarray:
+    """Of each text and item, the column with the most words."""
+    text, item, words = found
+    order = np.lexsort((-words, item, text))
+    return found[:, order[group_edges(text[order], item[order])[:-1]]]
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, agree: float = AGREE) -> DataFrame:
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that
     share a passage of ``span`` words, of which a share of ``agree`` is equal.
 
-    Returns doc_id, item_id and matched_words. A-Z are lower-cased. Items with
-    fewer than ``span`` words must be found whole; those with fewer words than
-    the shortest mask, and null or empty texts, match nothing. Repeated rows give
-    one pair. Further columns are ignored.
+    Returns doc_id, item_id and matched_words. A-Z are lower-cased. Of items with
+    fewer than ``span`` words, that share of the whole item must be equal, so an
+    item of four words or less is found word for word. Texts without words match
+    nothing. Repeated rows give one pair. Further columns are ignored.
     """
     rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     kind = rows.schema["item_id"].dataType.simpleString()
@@ -114,11 +131,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
 
 def _finder(items: list[tuple], span: int, agree: float):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Benchmark([t for _, t in items])
+        known = Benchmark([t for _, t in items], span, agree)
         names = pa.array([i for i, _ in items])
         for batch in batches:
             for row, w in words_of(batch.column(1), lower=True):
-                x = known.passages(w, span, agree)
+                x = known.passages(w)
                 if len(x["text"]):
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(x["text"] + row)), names.take(pa.array(x["item"])), pa.array(x["words"])], ["doc_id", "item_id", "matched_words"])
 

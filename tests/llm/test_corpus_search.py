@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -79,6 +80,21 @@ def test_benchmark_passages_are_found(spark):
     assert without_benchmark(df, bench.limit(0)).count() == 202
 
 
+def test_all_changes_that_leave_enough_words_are_found(spark):
+    docs, items = [], []
+    for size in range(1, 15):
+        item = [f"s{size}w{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for count in range(4):
+            for places in combinations(range(min(size, 13)), count):
+                text = ["changed" if k in places else x for k, x in enumerate(item[:13])]
+                docs.append((len(docs), " ".join(["before", *text, "after"]), size, min(size, 13), count))
+    df = spark.createDataFrame(docs, "doc_id long, text string, size int, span int, count int")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.matched_words) for r in benchmark_overlaps(df, bench).collect()}
+    assert got == {(i, size, span - count) for i, _, size, span, count in docs if 10 * (span - count) >= 8 * span}
+
+
 def test_target_texts_score_higher(spark):
     # Made-up texts over one vocabulary whose word order tells target from background.
     rng = random.Random(6)
