@@ -26,7 +26,6 @@ from shelfwise.llm.packed import deal, gather, id_part, part_count, schema
 from shelfwise.llm.tables import table
 from shelfwise.llm.words import Words, group_edges, mix, ragged, words_of
 
-LEAST_WORDS = 5  #: shorter lines always stay
 LEAST_WORDS_EDIT = 10  #: shorter lines must be equal to be repeats
 TASK_WORDS = 2_000_000
 
@@ -36,13 +35,11 @@ GONE = {"gone_doc": np.int64, "gone_place": np.uint32}
 
 
 def _lines(w: Words, ids: np.ndarray) -> dict[str, np.ndarray]:
-    """Lines with enough words: document, place, hash, first word and size."""
+    """Lines that have a word: document, place, hash, first word and size."""
     newline = np.append(0, np.cumsum(w.data == 10))
     place = newline[w.start] - newline[w.bounds[w.text]]
     edges = group_edges(w.text, place)
     first, size = edges[:-1], np.diff(edges)
-    kept = size >= LEAST_WORDS
-    first, size = first[kept], size[kept]
     inside = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
     words = w.hash[ragged(first, size)]
     line = np.add.reduceat(mix(words + inside.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 51), np.cumsum(size) - size) if len(size) else words
@@ -51,7 +48,7 @@ def _lines(w: Words, ids: np.ndarray) -> dict[str, np.ndarray]:
 
 def _halves(x: dict[str, np.ndarray], word: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """A record for each half by which a line can meet another, with the words of
-    the rest. Whole lines meet by their own hash and bring none."""
+    the rest. Whole lines meet by their own hash, which isn't repeated, and bring none."""
     long = np.flatnonzero(x["size"] >= LEAST_WORDS_EDIT)
     out, rest = [(x["line"], np.arange(len(x["line"])), np.zeros(len(x["line"]), np.int64))], []
     size, first = x["size"][long], x["first"][long]
@@ -66,7 +63,7 @@ def _halves(x: dict[str, np.ndarray], word: np.ndarray) -> tuple[dict[str, np.nd
             out.append((mix(key + half[new].astype(np.uint64), 54), long[new], size[new] - half[new]))
             rest.append(word[ragged(first[new] + (0 if last else half[new]), size[new] - half[new])])
     half, row, count = (np.concatenate(c) for c in zip(*out))
-    return {"half": half, "line": x["line"][row], "doc": x["doc"][row], "place": x["place"][row], "size": count.astype(np.uint32)}, np.concatenate([word[:0], *rest]).astype(np.uint32)
+    return {"half": half, "line": np.where(count > 0, x["line"][row], np.uint64(0)), "doc": x["doc"][row], "place": x["place"][row], "size": count.astype(np.uint32)}, np.concatenate([word[:0], *rest]).astype(np.uint32)
 
 
 def one_edit(a: np.ndarray, b: np.ndarray) -> bool:
@@ -197,8 +194,8 @@ def remove_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
 
     Returns doc_id, text, n_lines, n_removed and the columns named in ``carry``. A line goes if an earlier line of
     the corpus has the same words, or, from ten words on, the same words after one
-    is inserted, deleted or replaced. Lines of fewer than five words always stay,
-    and so does each first occurrence. Lines are judged on the given texts. A null
+    is inserted, deleted or replaced. Lines without words always stay, and so does
+    each first occurrence. Lines are judged on the given texts. A null
     text stays null with no lines; documents without doc_id stay as they are; rows
     that repeat a doc_id must repeat its text. Other columns are ignored.
     """

@@ -41,7 +41,7 @@ def test_lines_match_all_pairs(spark):
         for line in text.split("\n"):
             words = line.split()
             near = any(words == x or (min(len(words), len(x)) >= 10 and edits(words, x) <= 1) for x in earlier)
-            if len(words) < 5 or not near:
+            if not words or not near:
                 kept.append(line)
             earlier.append(words)
         expected[i] = "\n".join(kept)
@@ -57,6 +57,13 @@ def test_odd_lines(spark):
     assert remove_repeated_lines(df.limit(0)).collect() == []
 
 
+def test_short_lines_go_when_repeated(spark):
+    lines = ["All rights reserved.", "Menu", "Read more", "one two three four"]
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["", *lines, "Read less"])), (3, "Menu\n \nMenu")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(df).collect()}
+    assert got == {1: ("\n".join(lines), 0), 2: ("\nRead less", 4), 3: (" ", 2)}
+
+
 def test_benchmark_passages_are_found(spark):
     rng = random.Random(4)
     words = lambda n, mark="w": [f"{mark}{rng.randint(0, 5000)}" for _ in range(n)]
