@@ -9,8 +9,9 @@ between its first and its last ``window - 1`` words.
 2. Where an edge occurs in several documents, the smallest doc_id is its source.
    As long as a document and its source advance together, the path doesn't
    branch, and its edges compact into one span with source coordinates.
-3. Spans go back to their documents in a join on the id, where pieces that
-   continue each other cover the words to remove.
+3. Spans go to their sources in a join on the id and take a digest of the words
+   there along to their own documents. Where the words have the same digest,
+   pieces that continue each other cover the words to remove.
 
 Pieces that many documents of one task share are settled in that task: only the
 smallest doc_id goes on, so a passage found everywhere costs one record a task.
@@ -19,6 +20,7 @@ smallest doc_id goes on, so a passage found everywhere costs one record a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +36,17 @@ ANCHOR_WORDS = 6
 TASK_WORDS = 3_000_000
 
 PIECES = {"anchor": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint8}
-EDGES = {"edge": np.uint32}
+EDGES = {"edge": np.uint64}
 SPANS = {"span_doc": np.int64, "span_start": np.uint32, "span_size": np.uint32, "source": np.int64, "source_start": np.uint32}
+OWN = {name: SPANS[name] for name in ("span_doc", "span_start", "span_size")}
+PRINTS = {"print_a": np.uint64, "print_b": np.uint64}
 SCHEMA = "doc_id long, text string, n_words long, n_removed long"
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Packed spans of ``docs`` (doc_id, text) whose windows also start in a
     document with a smaller doc_id: the first word, how many windows follow each
-    other, and the source's doc_id and first word."""
+    other, and the source's doc_id and first word. They are dealt out by source."""
     parts = part_count(docs.sparkSession)
     anchor_words = min(ANCHOR_WORDS, window)
 
@@ -63,7 +67,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known = gather(group, SPANS)
         found = _compact(gather(group, PIECES), gather(group, EDGES)["edge"])
         spans = {name: np.concatenate([known[name], found[name]]) for name in SPANS}
-        return pa.Table.from_batches([deal(spans["span_doc"] % parts, spans)])
+        return pa.Table.from_batches([deal(spans["source"] % parts, spans)])
 
     usable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     return usable.mapInArrow(pieces, schema(PIECES | EDGES | SPANS)).groupBy("part").applyInArrow(compact, schema(SPANS))
@@ -87,7 +91,7 @@ def _pieces(w: Words, ids: np.ndarray, window: int, anchor_words: int) -> dict[s
         "doc": ids[w.text[first]].astype(np.int64),
         "start": (first - w.first[w.text[first]]).astype(np.uint32),
         "size": count.astype(np.uint8),
-        "edge": edge.astype(np.uint32),
+        "edge": edge,
         "content": np.add.reduceat(mix(edge + inside.astype(np.uint64)), new[:-1]) if len(at) else edge,
     }
 
@@ -133,11 +137,11 @@ def _compact(x: dict[str, np.ndarray], edge: np.ndarray) -> dict[str, np.ndarray
     size = x["size"][kept].astype(np.int64)
     offsets = np.cumsum(x["size"], dtype=np.int64) - x["size"]
     piece = np.repeat(np.arange(len(kept)), size)
-    key = (group[piece].astype(np.uint64) << np.uint64(32)) | edge[ragged(offsets[kept], size)]
+    group, key = group[piece], edge[ragged(offsets[kept], size)]
     doc, at = x["doc"][kept][piece], ragged(x["start"][kept].astype(np.int64), size)
 
-    order = np.lexsort((at, doc, key))
-    same = group_edges(key[order])
+    order = np.lexsort((at, doc, key, group))
+    same = group_edges(group[order], key[order])
     source = np.repeat(order[same[:-1]], np.diff(same))
     later = doc[order] > doc[source]
     order, source = order[later], source[later]
@@ -150,6 +154,13 @@ def _compact(x: dict[str, np.ndarray], edge: np.ndarray) -> dict[str, np.ndarray
     return {name: values.astype(kind) for (name, kind), values in zip(SPANS.items(), spans)}
 
 
+def _prints(words: list[bytes], start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 128-bit digest of each span of ``words``, in two columns."""
+    spans = list(zip(start.tolist(), size.tolist()))
+    known = {(a, n): blake2b(b" ".join(words[a : a + n]), digest_size=16).digest() for a, n in set(spans)}
+    return np.frombuffer(b"".join(known[x] for x in spans), np.uint64).reshape(-1, 2)
+
+
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each document of ``docs`` (doc_id, text) without the words of windows
     that also start in a document with a smaller doc_id.
@@ -162,11 +173,25 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     parts = part_count(docs.sparkSession)
 
-    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
+    def at_source(left: pa.Table, right: pa.Table) -> pa.Table:
         spans = gather(right, SPANS)
+        order = np.argsort(spans["source"], kind="stable")
+        spans = {name: values[order] for name, values in spans.items()}
+        prints = np.zeros((len(order), 2), np.uint64)
+        size = spans["span_size"].astype(np.int64) + window - 1
+        for doc, text in zip(left.column("doc_id").to_pylist(), left.column("text")):
+            a, b = (0, 0) if doc is None else np.searchsorted(spans["source"], [doc, doc + 1])
+            if a < b:
+                prints[a:b] = _prints(text.as_buffer().to_pybytes().split(), spans["source_start"][a:b], size[a:b])
+        found = {name: spans[name] for name in OWN} | {"print_a": prints[:, 0].copy(), "print_b": prints[:, 1].copy()}
+        return pa.Table.from_batches([deal(spans["span_doc"] % parts, found)])
+
+    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
+        spans = gather(right, OWN | PRINTS)
         order = np.argsort(spans["span_doc"], kind="stable")
         owner, start = spans["span_doc"][order], spans["span_start"][order].astype(np.int64)
-        end = start + spans["span_size"][order] + window - 1
+        size = spans["span_size"][order].astype(np.int64) + window - 1
+        prints = np.stack([spans["print_a"][order], spans["print_b"][order]], 1)
         ids = left.column("doc_id")
         kept, words, removed = [], [], []
         for doc, text in zip(ids.to_pylist(), left.column("text")):
@@ -174,9 +199,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             words.append(len(found))
             a, b = (0, 0) if doc is None else np.searchsorted(owner, [doc, doc + 1])
             if a < b:
+                same = a + np.flatnonzero((_prints(found, start[a:b], size[a:b]) == prints[a:b]).all(1))
                 depth = np.zeros(len(found) + 1, np.int64)
-                np.add.at(depth, np.minimum(start[a:b], len(found)), 1)
-                np.add.at(depth, np.minimum(end[a:b], len(found)), -1)
+                np.add.at(depth, np.minimum(start[same], len(found)), 1)
+                np.add.at(depth, np.minimum(start[same] + size[same], len(found)), -1)
                 found = [found[k] for k in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
             removed.append(words[-1] - len(found))
             kept.append(b" ".join(found))
@@ -184,7 +210,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.table([ids, texts, pa.array(words, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("part", id_part("doc_id", parts))
-    return texts.groupBy("part").cogroup(repeated_spans(docs, window).groupBy("part")).applyInArrow(cut, SCHEMA)
+    spans = texts.groupBy("part").cogroup(repeated_spans(docs, window).groupBy("part")).applyInArrow(at_source, schema(OWN | PRINTS))
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, SCHEMA)
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

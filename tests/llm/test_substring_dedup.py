@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from shelfwise.llm.substring_dedup import remove_repeated_spans
+import numpy as np
+
+from shelfwise.llm.substring_dedup import EDGES, PIECES, _compact, remove_repeated_spans
 
 
 def brute_force(docs: list[tuple], window: int) -> dict:
@@ -47,6 +49,19 @@ def test_matches_a_direct_search(spark):
     check(spark, docs, 4)
 
 
+def test_words_with_equal_hashes_stay(spark):
+    # Made-up words: these two have the same rolling hash but differ in every letter.
+    bits = [k.bit_count() % 2 for k in range(2048)]
+    one, other = ("".join(letters[b] for b in bits) for letters in ("ab", "ba"))
+    check(spark, [(1, f"x y {one} z"), (2, f"x y {other} z")], 3)
+
+
+def test_windows_that_share_half_a_hash_differ():
+    pieces = {name: np.array(v, PIECES[name]) for name, v in {"anchor": [7, 7], "doc": [1, 2], "start": [0, 0], "size": [1, 1]}.items()}
+    for high, spans in ((0, 1), (1 << 32, 0)):
+        assert len(_compact(pieces, np.array([5, 5 + high], np.uint64).astype(EDGES["edge"]))["source"]) == spans
+
+
 def test_odd_rows(spark):
     text = "é b c d e f"
     check(spark, [(None, text), (1, None), (2, ""), (3, " \n"), (4, text), (9, text + " " + text)], 3)
