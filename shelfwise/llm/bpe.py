@@ -28,7 +28,7 @@ from shelfwise.llm.tables import table
 from shelfwise.llm.words import Words, ragged, words_of
 
 #: A worker forgets its chunks beyond so many chunks or tokens.
-MOST_CHUNKS = 1_000_000
+MOST_CHUNKS = 400_000
 MOST_TOKENS = 8_000_000
 
 #: Words for which a tokenizer's first steps can be looked up letter by letter.
@@ -98,7 +98,7 @@ class ChunkEncoder:
         return ids, ends
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
         self.start = np.zeros(1 << 16, np.int64)
         self.size = np.zeros(1 << 16, np.int32)
         self.tokens, self.used = np.zeros(1 << 18, np.int32), 0
@@ -107,24 +107,21 @@ class ChunkEncoder:
         """Ids of all texts of ``w`` one after the other, and how many each text has."""
         data = w.data.tobytes()
         begin, end, owner = _chunks(w, finer=not any(x in data for x in self.special))
-        codes, distinct = pd.factorize(w.span_hash(begin, end))
-        if len(self.known) + len(distinct) > MOST_CHUNKS or self.used > MOST_TOKENS:
+        codes, first = _distinct(w, begin, end)
+        if len(self.known) + len(first) > MOST_CHUNKS or self.used > MOST_TOKENS:
             self._forget()
-        keys = distinct.tolist()
+        keys = [data[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
         place = [self.known.get(k, -1) for k in keys]
         new = [k for k, p in enumerate(place) if p < 0]
         if new:
-            first = np.empty(len(distinct), np.int64)
-            first[codes] = np.arange(len(codes))
-            texts = [data[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist())]
-            self._learn([keys[k] for k in new], *self._encode(texts))
+            self._learn([keys[k] for k in new], *self._encode([keys[k].decode() for k in new]))
             for k in new:
                 place[k] = self.known[keys[k]]
         index = np.array(place, np.int64)[codes] if keys else np.zeros(0, np.int64)
         size = self.size[index].astype(np.int64)
         return self.tokens[ragged(self.start[index], size)], np.bincount(owner, size, w.rows).astype(np.int64)
 
-    def _learn(self, keys: list[int], ids: list[int], ends: list[int]) -> None:
+    def _learn(self, keys: list[bytes], ids: list[int], ends: list[int]) -> None:
         count, total = len(self.known), self.used
         flat, sizes = np.array(ids, np.int32), np.diff(ends)
         while len(self.size) < count + len(keys):
@@ -149,6 +146,33 @@ class ChunkEncoder:
         return [" ".join(names[b - n : b]) for b, n in zip(ends, sizes)]
 
 
+def _distinct(w: Words, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each chunk's content, and one chunk for each number.
+
+    Chunks with equal hashes count as equal once their bytes agree. The chunks
+    cover all of ``w.data``, so one comparison settles them all.
+    """
+    codes, distinct = pd.factorize(w.span_hash(begin, end))
+    first = np.zeros(len(distinct), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    size = end - begin
+    other = size != size[first][codes]
+    same = np.where(other, 0, size)
+    at = ragged(begin, same)
+    differs = w.data[at] != w.data[ragged(begin[first][codes], same)]
+    if differs.any():
+        other |= np.isin(np.arange(len(codes)), np.repeat(np.arange(len(codes)), same)[differs])
+    if other.any():
+        odd = np.flatnonzero(other)
+        more, names = pd.factorize(np.array([w.data[begin[k] : end[k]].tobytes() for k in odd], object))
+        codes = codes.copy()
+        codes[odd] = len(first) + more
+        extra = np.zeros(len(names), np.int64)
+        extra[more[::-1]] = odd[::-1]
+        first = np.append(first, extra)
+    return codes, first
+
+
 def _chunks(w: Words, finer: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and text of each chunk; together they cover every text.
 

@@ -22,8 +22,6 @@ _random = np.random.default_rng(20240304)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -35,23 +33,42 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-_powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
+NEAR = 64  #: places of a range whose scrambled bytes are looked up
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES)
-        both = []
-        for base in (_BASE, _BASE_INVERSE):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            both.append(np.cumprod(steps, dtype=np.uint64))
-        if n > 4 * SLICE_BYTES:  # one very long text: don't keep its tables
-            return tuple(both)
-        _powers = tuple(both)
-    return _powers
+def _scrambled(code: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A number for each byte code at its place in a range."""
+    h = code + mix(place.astype(np.uint64), 7)
+    h = (h ^ (h >> np.uint64(32))) * _STEP
+    return h ^ (h >> np.uint64(29))
+
+
+_BYTE_TABLE, _LOWER_TABLE = (_scrambled(np.tile(codes, NEAR), np.repeat(np.arange(NEAR), 256)) for codes in (_BYTE_CODES, _LOWER_CODES))
+
+
+def range_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hashes of ascending ranges of bytes that don't overlap; equal for equal contents.
+
+    Each byte is scrambled together with its place in the range before all are
+    added, so no pattern of exchanged letters cancels out.
+    """
+    if not len(start):
+        return np.zeros(0, dtype=np.uint64)
+    a, b = int(start[0]), int(end[-1])
+    begin = (start - a).astype(np.int32)
+    place = np.arange(b - a, dtype=np.int32)
+    place -= np.repeat(begin, np.diff(begin, append=np.int32(b - a)))
+    far = np.flatnonzero(place >= NEAR)
+    beyond = place[far]
+    place[far] = 0
+    place <<= 8
+    place |= data[a:b]
+    sums = np.zeros(b - a + 1, dtype=np.uint64)
+    np.take(_LOWER_TABLE if lower else _BYTE_TABLE, place, out=sums[1:])
+    if len(far):
+        sums[1 + far] = _scrambled((_LOWER_CODES if lower else _BYTE_CODES)[data[a + far]], beyond)
+    np.cumsum(sums, out=sums)
+    return mix(sums[end - a] - sums[begin] + (end - start).astype(np.uint64))
 
 
 @dataclass
@@ -66,11 +83,11 @@ class Words:
     first: np.ndarray  #: per text, the index of its first word; one more entry at the end
     data: np.ndarray  #: the texts' bytes
     bounds: np.ndarray  #: per text, its first byte in ``data``; one more entry at the end
-    sums: np.ndarray  #: rolling hash of ``data`` up to each byte
+    lower: bool  #: whether hashes take A-Z as a-z
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of byte ranges, equal for equal bytes."""
-        return mix((self.sums[end] - self.sums[start]) * _powers_to(len(self.data) + 1)[1][start])
+        """Hashes of ascending byte ranges that don't overlap, equal for equal bytes."""
+        return range_hash(self.data, start, end, self.lower)
 
     def positions(self) -> np.ndarray:
         """Each word's position in its text."""
@@ -120,13 +137,10 @@ def _words(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
     after[bounds[1:][filled] - 1] = True
     start = np.flatnonzero(~space & before)
     end = np.flatnonzero(~space & after) + 1
-    power, inverse = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
+    hashes = range_hash(data, start, end, lower)
     first = np.searchsorted(start, bounds)
     text = np.repeat(np.arange(rows), np.diff(first))
-    return Words(rows, text, hashes, start, end, first, data, bounds, sums)
+    return Words(rows, text, hashes, start, end, first, data, bounds, lower)
 
 
 def runs(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
