@@ -64,7 +64,7 @@ def range_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     place <<= 8
     place |= data[a:b]
     sums = np.zeros(b - a + 1, dtype=np.uint64)
-    np.take(_LOWER_TABLE if lower else _BYTE_TABLE, place, out=sums[1:])
+    np.take(_LOWER_TABLE if lower else _BYTE_TABLE, place, out=sums[1:], mode="clip")
     if len(far):
         sums[1 + far] = _scrambled((_LOWER_CODES if lower else _BYTE_CODES)[data[a + far]], beyond)
     np.cumsum(sums, out=sums)
