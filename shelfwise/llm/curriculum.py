@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ids import dense_index
 from shelfwise.llm.tables import stored, table
 
-GROUP_DOCUMENTS = 50_000  #: in one running sum
+GROUP_DOCUMENTS = 10_000  #: in one running sum
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Weights over time that average 1: fading out, coming in, and strongest halfway.

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.llm.packed import deal, gather, id_part, part_count, schema
 from shelfwise.llm.tables import table
@@ -197,7 +198,8 @@ def remove_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     is inserted, deleted or replaced. Lines without words always stay, and so does
     each first occurrence. Lines are judged on the given texts. A null
     text stays null with no lines; documents without doc_id stay as they are; rows
-    that repeat a doc_id must repeat its text. Other columns are ignored.
+    that repeat a doc_id must repeat its text. A carried column named like a count
+    takes its place. Other columns are ignored. A very long text is cut whole.
     """
     parts = part_count(docs.sparkSession)
 
@@ -214,12 +216,16 @@ def remove_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
             texts.append(None if text is None else "\n".join(kept) if drop else text)
             lines.append(len(found))
             removed.append(len(found) - len(kept))
-        more = {c: left.column(c) for c in carry}
-        return pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), "n_lines": pa.array(lines, pa.int64()), "n_removed": pa.array(removed, pa.int64()), **more})
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), *carry).withColumn("part", id_part("doc_id", parts))
-    more = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    return texts.groupBy("part").cogroup(repeated_lines(docs).groupBy("part")).applyInArrow(cut, "doc_id long, text string, n_lines long, n_removed long" + more)
+        names = ["doc_id", "text", "n_lines", "n_removed", "carried"]
+        return pa.table([ids, pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(removed, pa.int64()), left.column("carried")], names)
+
+    carried = F.struct(F.lit(0).alias("0"), *(F.col(f"`{c}`").alias(str(k)) for k, c in enumerate(carry, 1)))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), carried.alias("carried"))
+    texts = texts.withColumn("part", id_part("doc_id", parts))
+    result = StructType(texts.schema.fields[:2]).add("n_lines", "long").add("n_removed", "long").add("carried", texts.schema["carried"].dataType)
+    found = texts.groupBy("part").cogroup(repeated_lines(docs).groupBy("part")).applyInArrow(cut, result)
+    counts = [c for c in ("n_lines", "n_removed") if c not in carry]
+    return found.select("doc_id", "text", *counts, *(F.col("carried")[str(k)].alias(c) for k, c in enumerate(carry, 1)))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
