@@ -292,7 +292,7 @@ def test_changed_input_is_staged_anew(spark, sf0001, tmp_path):
     from shelfwise.sources.tables import read_table
 
     for name in ("purchases", "customers", "articles"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     folder, root = str(tmp_path), str(tmp_path / "stages")
     rows = read_table(spark, sf0001, "purchases")
     first = raw.raw_load_typed(spark, folder, root=root)
@@ -301,7 +301,7 @@ def test_changed_input_is_staged_anew(spark, sf0001, tmp_path):
     (tmp_path / "more").mkdir()
     rows.limit(10).coalesce(1).write.parquet(str(tmp_path / "more" / "part"))
     part = next((tmp_path / "more" / "part").glob("*.parquet"))
-    shutil.copy(part, tmp_path / "purchases.parquet")
+    shutil.copyfile(part, tmp_path / "purchases.parquet")
     spark.catalog.clearCache()
     assert raw.raw_load_typed(spark, folder, root=root).count() == 10
 
