@@ -90,18 +90,11 @@ def assemble_features(
             + ["overall_rank", "copurchase_score_normalized", "has_copurchase_signal"]
         )
 
-    vecs = txt.code_vectors(ctx.articles)
-    profiles = txt.user_profiles(train, vecs, len(txt.CODE_VECTOR_COLUMNS))
-    enc = txt.category_encoding(ctx.articles)
-    div = txt.semantic_diversity(train, vecs, len(txt.CODE_VECTOR_COLUMNS))
-    table = (
-        table.join(txt.text_match(pairs, profiles, vecs), KEYS, "left")
-        .join(enc, "article_id", "left")
-        .join(div, "customer_id", "left")
-    )
-    groups["text"] = (
-        ["user_item_text_similarity"] + [c for c in enc.columns if c != "article_id"] + ["semantic_diversity", "semantic_range"]
-    )
+    vectors = txt.fitted_vectors(ctx.articles)
+    profiles = txt.user_profiles(train, vectors, txt.LSA_DIMS)
+    text = txt.fitted_text_features(pairs, train, ctx.articles, vectors, profiles)
+    table = table.join(text, KEYS, "left")
+    groups["text"] = [c for c in text.columns if c not in KEYS]
 
     if with_images:
         catalog = img.image_catalog(ctx.articles, ctx.images)

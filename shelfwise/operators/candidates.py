@@ -238,6 +238,43 @@ def merge_candidates(strategies: dict[str, DataFrame]) -> DataFrame:
     return merged.withColumn("n_strategies", n_pos.cast("int"))
 
 
+def add_text_candidates(behavioural: DataFrame, text: DataFrame) -> DataFrame:
+    """Merge ``text`` (pairs with text_similarity_score) into merged candidates.
+
+    Every pair of either side stays; missing scores are 0, and ``n_strategies``
+    counts all six scores above 0.
+    """
+    names = [*STRATEGY_SCORES, "text_similarity_score"]
+    rows = behavioural.select("customer_id", "article_id", *STRATEGY_SCORES).unionByName(
+        text.select("customer_id", "article_id", "text_similarity_score"), allowMissingColumns=True
+    )
+    merged = rows.groupBy("customer_id", "article_id").agg(*[F.coalesce(F.max(n), F.lit(0.0)).alias(n) for n in names])
+    return merged.withColumn("n_strategies", sum((F.col(n) > 0).cast("int") for n in names))
+
+
+def strategy_contribution(candidates: DataFrame, truth: DataFrame) -> DataFrame:
+    """What each strategy of the merged candidates finds, and what only it finds.
+
+    ``truth`` has the distinct pairs bought later. The strategies that propose a pair
+    are one bit each, so a single aggregate over the bit masks, at most 64 of them,
+    answers for all. Without a strategy the pool would lose exactly its ``only_hits``.
+    """
+    names = [*STRATEGY_SCORES, "text_similarity_score"]
+    mask = sum(F.when(F.col(n) > 0, 1 << i).otherwise(0) for i, n in enumerate(names))
+    pairs = candidates.join(truth.withColumn("_hit", F.lit(1)), ["customer_id", "article_id"], "left")
+    masks = pairs.groupBy(mask.alias("_mask")).agg(F.count(F.lit(1)).alias("_pairs"), F.count("_hit").alias("_hits"))
+    bits = F.explode(F.array(*(F.struct(F.lit(n.removesuffix("_score").removesuffix("_similarity")).alias("strategy"), F.lit(1 << i).alias("bit")) for i, n in enumerate(names))))
+    strategies = candidates.sparkSession.range(1).select(bits.alias("s")).select("s.*")
+    own = F.col("_mask").bitwiseAND(F.col("bit")) != 0
+    total = lambda c, when: F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast("long")
+    counts = attach_bounded(masks, strategies).groupBy("strategy").agg(
+        total("_pairs", own).alias("n_pairs"), total("_hits", own).alias("hits"), total("_hits", F.col("_mask") == F.col("bit")).alias("only_hits")
+    )
+    out = attach_row(strategies.select("strategy").join(counts, "strategy", "left").fillna(0), truth.agg(F.count(F.lit(1)).alias("_truth")))
+    share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
+    return out.select("strategy", "n_pairs", "hits", "only_hits", share("hits", "_truth").alias("recall"), share("hits", "n_pairs").alias("precision"))
+
+
 def candidate_stats(candidates: DataFrame) -> DataFrame:
     """Pairs and customers by number of agreeing strategies."""
     by_n = candidates.groupBy("n_strategies").agg(
@@ -339,6 +376,27 @@ def behavioural_candidates(ctx: JobContext) -> DataFrame:
     )
 
 
+def six_strategy_candidates(ctx: JobContext) -> DataFrame:
+    """The behavioural strategies and text similarity, merged."""
+    from shelfwise.operators.text import code_vector_candidates
+
+    return add_text_candidates(behavioural_candidates(ctx), code_vector_candidates(ctx))
+
+
+def run_six_strategy_candidates(spark, data_dir: str) -> DataFrame:
+    """Merge all six strategies and write the merged table as a stage table."""
+    from shelfwise.sources.stages import write_stage
+
+    return write_stage(six_strategy_candidates(JobContext(spark, data_dir)), spark, "six_strategy_candidates")
+
+
+def run_strategy_contribution(spark, data_dir: str) -> DataFrame:
+    """What each strategy adds to the purchases that the candidates cover."""
+    ctx = JobContext(spark, data_dir)
+    truth = ctx.validation.select("customer_id", "article_id").distinct()
+    return strategy_contribution(run_six_strategy_candidates(spark, data_dir), truth)
+
+
 def run_merged_candidates(spark, data_dir: str) -> DataFrame:
     """Merge the five strategies and write the merged table as a stage table."""
     from shelfwise.sources.stages import write_stage

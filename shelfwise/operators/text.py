@@ -69,6 +69,8 @@ CODE_VECTOR_COLUMNS = [
     "garment_group_no",
 ]
 
+LSA_DIMS = 20  #: width of fitted article vectors
+
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -202,19 +204,20 @@ def similarity_candidates(
 def semantic_diversity(train: DataFrame, item_vectors: DataFrame, dim: int) -> DataFrame:
     """``1 - mean pairwise cosine`` and the range of cosines over a customer's rows.
 
-    With unit vectors the mean over unordered row pairs needs no pairs:
-    ``sum_{i<j} v_i.v_j = (|sum v|^2 - n) / 2``. The extremes compare the
-    customer's distinct vectors; a repeated vector adds a cosine of 1.
+    ``item_vectors`` have unit length or are zero, so a cosine is a dot product. The
+    mean over unordered row pairs needs no pairs:
+    ``sum_{i<j} v_i.v_j = (|sum v|^2 - sum |v_i|^2) / 2``. The extremes compare the
+    customer's distinct vectors; a repeated vector adds its cosine with itself.
     """
     rows = train.select("customer_id", "article_id").join(item_vectors, "article_id")
-    sums = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)])
+    rows = rows.withColumn("_own", F.round(dot("vector", "vector"), 9))
+    sums = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("_own").alias("_sq"), *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)])
     sq = sum(F.col(f"_s{i}") * F.col(f"_s{i}") for i in range(dim))
-    sums = sums.select("customer_id", "n", F.try_divide(sq - F.col("n"), F.col("n") * (F.col("n") - 1)).alias("_mean"))
-    # Rows with equal vectors have cosine 1, so the extremes only need the
-    # customer's distinct vectors: a repeated vector makes the maximum 1,
-    # and pairs are formed between distinct vectors alone.
-    per_vec = rows.groupBy("customer_id", "vector").agg(F.count(F.lit(1)).alias("m"))
-    repeated = per_vec.groupBy("customer_id").agg(F.max("m").alias("_maxm"))
+    sums = sums.select("customer_id", "n", F.try_divide(sq - F.col("_sq"), F.col("n") * (F.col("n") - 1)).alias("_mean"))
+    # Pairs are formed between distinct vectors alone.
+    per_vec = rows.groupBy("customer_id", "vector", "_own").agg(F.count(F.lit(1)).alias("m"))
+    again = F.when(F.col("m") >= 2, F.col("_own"))
+    repeated = per_vec.groupBy("customer_id").agg(F.max(again).alias("_rmax"), F.min(again).alias("_rmin"))
     a = per_vec.select("customer_id", F.col("vector").alias("_va"))
     b = per_vec.select("customer_id", F.col("vector").alias("_vb"))
     pair_stats = (
@@ -227,8 +230,7 @@ def semantic_diversity(train: DataFrame, item_vectors: DataFrame, dim: int) -> D
     out = customers.join(sums.join(repeated, "customer_id"), "customer_id", "left").join(
         pair_stats, "customer_id", "left"
     )
-    mx = F.when(F.col("_maxm") >= 2, F.lit(1.0)).otherwise(F.col("_pmax"))
-    mn = F.when(F.col("_pmin").isNull(), F.lit(1.0)).otherwise(F.col("_pmin"))
+    mx, mn = F.greatest("_pmax", "_rmax"), F.least("_pmin", "_rmin")
     enough = F.coalesce(F.col("n"), F.lit(0)) >= 2
     return out.select(
         "customer_id",
@@ -297,7 +299,7 @@ def tfidf_vectors(documents: DataFrame, max_features: int = 100, min_df: int = 5
     return vectors, vocab
 
 
-def lsa_vectors(tfidf: DataFrame, dims: int = 20):
+def lsa_vectors(tfidf: DataFrame, dims: int = LSA_DIMS):
     """Uncentred truncated SVD of the TF-IDF rows, rows normalised to unit length.
 
     The Gram matrix ``X^T X`` (vocabulary x vocabulary, bounded by the
@@ -344,6 +346,40 @@ def lsa_vectors(tfidf: DataFrame, dims: int = 20):
     return out, explained
 
 
+def fitted_vectors(articles: DataFrame) -> DataFrame:
+    """``(article_id, vector)`` learned from the catalog's documents, stored once.
+
+    Articles with equal documents have the same vector, bit for bit. An article
+    without any term of the vocabulary has a zero vector.
+    """
+    from shelfwise.functions.workspace import cut_lineage
+
+    corpus = text_corpus(articles)
+    vectors, explained = lsa_vectors(tfidf_vectors(corpus)[0])
+    log.info("LSA explained variance ratio: %s", [round(v, 4) for v in explained])
+    one = corpus.join(vectors, "article_id").groupBy("document").agg(F.min_by("vector", "article_id").alias("vector"))
+    return cut_lineage(corpus.join(one, "document").select("article_id", "vector"))
+
+
+def fitted_text_features(pairs: DataFrame, train: DataFrame, articles: DataFrame, vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Seventeen text features of each pair, from fitted vectors and profiles.
+
+    The similarity of customer and article, how varied the customer's purchases are,
+    and how common the article's categories are. Missing vectors and customers
+    without purchases give 0; an article that isn't in the catalog has no counts.
+    """
+    variety = semantic_diversity(train, vectors, LSA_DIMS)
+    encoded = category_encoding(articles)
+    found = text_match(pairs, profiles, vectors).join(variety, "customer_id", "left").join(encoded, "article_id", "left")
+    return found.select(
+        "customer_id",
+        "article_id",
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "user_item_text_similarity")).alias("user_item_text_similarity"),
+        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("semantic_diversity", "semantic_range")),
+        *(c for c in encoded.columns if c != "article_id"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -373,12 +409,16 @@ def run_text_match(spark, data_dir: str) -> DataFrame:
     return text_match(candidate_pairs(ctx.model_scores), profiles, vecs)
 
 
-def run_text_candidates(spark, data_dir: str) -> DataFrame:
-    ctx = JobContext(spark, data_dir)
+def code_vector_candidates(ctx: JobContext) -> DataFrame:
+    """Unbought articles nearest to each customer by catalog-code vectors."""
     vecs, profiles = _code_profiles(ctx)
     return similarity_candidates(profiles, vecs, ctx.train)
 
 
+def run_text_candidates(spark, data_dir: str) -> DataFrame:
+    return code_vector_candidates(JobContext(spark, data_dir))
+
+
 def run_semantic_diversity(spark, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     return semantic_diversity(ctx.train, code_vectors(ctx.articles), len(CODE_VECTOR_COLUMNS))
@@ -395,19 +435,26 @@ def run_lsa_vectors(spark, data_dir: str) -> DataFrame:
     return vectors
 
 
+def run_fitted_text_features(spark, data_dir: str) -> DataFrame:
+    """Text features of all scored pairs; the fitted vectors and customer profiles
+    are kept as stage tables for recall and scoring."""
+    from shelfwise.operators.features import candidate_pairs
+    from shelfwise.sources.stages import write_stage
+
+    ctx = JobContext(spark, data_dir)
+    vectors = write_stage(fitted_vectors(ctx.articles), spark, "article_text_vectors")
+    profiles = write_stage(user_profiles(ctx.train, vectors, LSA_DIMS), spark, "customer_text_profiles")
+    return fitted_text_features(candidate_pairs(ctx.model_scores), ctx.train, ctx.articles, vectors, profiles)
+
+
 def text_recall(ctx: JobContext, k: int = 15) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Corpus -> TF-IDF -> LSA -> customer profiles -> unbought nearest articles.
 
     Returns ``(candidates, item_vectors, profiles)`` so that the vectors can
     feed the text features of the reranker.
     """
-    tfidf, _ = tfidf_vectors(text_corpus(ctx.articles))
-    vectors, _ = lsa_vectors(tfidf)
-    from shelfwise.functions.workspace import cut_lineage
-
-    vectors = cut_lineage(vectors)
-    dim = len(vectors.select("vector").first()[0])
-    profiles = user_profiles(ctx.train, vectors, dim)
+    vectors = fitted_vectors(ctx.articles)
+    profiles = user_profiles(ctx.train, vectors, LSA_DIMS)
     return similarity_candidates(profiles, vectors, ctx.train, k=k), vectors, profiles
 
 

@@ -28,10 +28,9 @@ from shelfwise.functions.workspace import run_folder
 from shelfwise.operators import collaborative as cf
 from shelfwise.operators import ensemble, images, prepare, rankers, sequences
 from shelfwise.operators.assembly import KEYS, assemble_features
-from shelfwise.operators.candidates import behavioural_candidates, merge_candidates
+from shelfwise.operators.candidates import six_strategy_candidates
 from shelfwise.operators.features import candidate_pairs
 from shelfwise.operators.metrics import distinct_truth, map_at_k
-from shelfwise.operators.text import text_recall
 from shelfwise.plans.context import JobContext
 from shelfwise.sources.stages import materialize, source_version, write_json_document, write_stage
 from shelfwise.sources.tables import SCHEMAS, table_path
@@ -62,18 +61,6 @@ def training_window_prep(spark: SparkSession, data_dir: str, target: int = 50_00
     return split
 
 
-def six_strategy_candidates(ctx: JobContext) -> DataFrame:
-    """The five behavioural strategies plus text-similarity recall, merged."""
-    behavioural = behavioural_candidates(ctx)
-    text, _, _ = text_recall(ctx)
-    strategies = {
-        name: behavioural.where(F.col(name) > 0).select(*KEYS, name)
-        for name in ["repurchase_score", "popularity_score", "copurchase_score", "userknn_score", "category_score"]
-    }
-    strategies["text_similarity_score"] = text.select(*KEYS, "text_similarity_score")
-    return merge_candidates(strategies)
-
-
 def candidate_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two; returns the merged six-strategy candidate table."""
     ctx = JobContext(spark, data_dir)
