@@ -5,11 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import pytest
-
 from shelfwise.llm.decontaminate import benchmark_overlaps, without_benchmark
 from shelfwise.llm.line_dedup import remove_repeated_lines
-from shelfwise.llm.lm_score import fit, score_documents
+from shelfwise.llm.lm_score import score_documents
 
 
 def edits(a, b):
@@ -113,9 +111,7 @@ def test_target_texts_score_higher(spark):
             k = (k + (1 if i % 2 else 7)) % 30 if rng.random() < 0.8 else rng.randint(0, 29)
         rows.append((i, " ".join(text)))
     df = spark.createDataFrame([*rows, (1000, None), (1001, " ")], "doc_id long, text string")
-    models = fit(df, df.where("doc_id % 2 = 1 AND doc_id < 300").select("doc_id", "text"), share=1e-4)
-    scores = {r.doc_id: r.score for r in score_documents(df, models).collect()}
+    good = df.where("doc_id % 2 = 1 AND doc_id < 300").select("doc_id", "text")
+    scores = {r.doc_id: r.score for r in score_documents(df, good).collect()}
     assert all((scores[i] > 0) == (i % 2 == 1) for i in range(300, 400))
     assert scores[1000] == scores[1001] == 0
-    total = sum(len(t.split()) for _, t in rows)
-    assert models.words[0] == pytest.approx(total, rel=0.02)
