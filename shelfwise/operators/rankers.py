@@ -1,14 +1,14 @@
 """Rerankers: boosted trees, ranking boosters, tower networks and stacking.
 
-All models train on the labelled candidate table (label = the customer
-bought the article in the validation period). Customers are split whole:
-a seeded hold-out of validation customers is the test set, every other
-customer trains, and negatives of the training part are downsampled. Input
+All models train on a labelled candidate table (label = the customer
+bought the article in the validation period). Customers are split whole into
+those that test, those that stop training early and those that train; only the
+negatives of the last are downsampled. Input
 tables are checkpointed before any iterative fit, so every round rereads
 the same files instead of replanning the feature joins.
 
-* ``fit_gbt``: MLlib gradient-boosted trees with log loss and early stopping
-  on a validation indicator; depth approximates the leaf counts of the
+* ``fit_gbt``: MLlib gradient-boosted trees with log loss, boosted until more
+  rounds no longer help; depth approximates the leaf counts of the
   standard and deep presets.
 * ``fit_ranking_booster``: LambdaRank (pairwise NDCG) and XE-NDCG (listwise)
   boosting. Gradients are computed per customer group in Arrow batches;
@@ -24,21 +24,24 @@ import logging
 import math
 import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.joins import attach_row
 from shelfwise.functions.workspace import cut_lineage
 from shelfwise.operators.assembly import KEYS, FeatureTable, assemble_features, numeric_feature_columns
 from shelfwise.operators.features import candidate_pairs
 from shelfwise.operators.metrics import distinct_truth, map_at_k
-from shelfwise.operators.training import class_weights, downsample_negatives, label_candidates, user_holdout
+from shelfwise.operators.training import class_weights, downsample_negatives, label_candidates, reranker_splits, user_holdout
+from shelfwise.operators.trees import TreeEnsemble
 from shelfwise.plans.context import JobContext
 
 log = logging.getLogger(__name__)
@@ -52,11 +55,13 @@ class GBTPreset:
     subsample: float
     feature_share: float
     min_instances: int
-    max_iter: int = 60
 
 
 # Log-loss presets: standard (about 31 leaves, rate 0.05, shares 0.8) and
 # deep (about 127 leaves, rate 0.03, shares 0.7, 20 rows per leaf).
+TASK_ROWS = 50_000
+PATIENCE = 100
+MOST_ROUNDS = 2000
 STANDARD = GBTPreset("gbt_standard", 5, 0.05, 0.8, 0.8, 1)
 DEEP = GBTPreset("gbt_deep", 7, 0.03, 0.7, 0.7, 20)
 
@@ -65,60 +70,76 @@ DEEP = GBTPreset("gbt_deep", 7, 0.03, 0.7, 0.7, 20)
 class RerankerData:
     features: FeatureTable
     columns: list[str]
-    train: DataFrame
+    train: DataFrame  #: training rows, and with ``is_val`` the full pools for early stopping
     test: DataFrame
-    truth: DataFrame
+    truth: DataFrame  #: later purchases of the test customers
+    stop_truth: DataFrame  #: and of those for early stopping
 
 
 def reranker_data(
     ctx: JobContext,
     with_images: bool = False,
     positive_ratio: float = 0.30,
-    val_share: float = 0.15,
     seed: int = 42,
     pairs: DataFrame | None = None,
 ) -> RerankerData:
     """Labelled feature rows split by customer, checkpointed.
 
-    ``train`` holds every customer outside the test hold-out, with negatives
-    downsampled and ``is_val`` marking a seeded 15% of its customers for
-    early stopping. ``test`` keeps the full candidate pool of the hold-out.
+    Training customers keep all positives and some negatives; customers for early
+    stopping and for the test keep their full candidate pools, and their truth holds
+    every later purchase, candidate or not.
     """
     pairs = pairs if pairs is not None else candidate_pairs(ctx.model_scores)
     labeled = label_candidates(pairs, ctx.purchases, ctx.horizon)
     ft = assemble_features(ctx, pairs, with_images=with_images)
     cols = numeric_feature_columns(ft)
-    holdout = user_holdout(labeled, seed=seed)
-    table = (
-        ft.table.join(labeled.select(*KEYS, "label", "user_type"), KEYS)
-        .join(holdout, "customer_id", "left")
-        .withColumn("split", F.coalesce(F.col("split"), F.lit("train")))
-    )
-    table = cut_lineage(table)
-    train_all = table.where(F.col("split") != "test")
-    kept = downsample_negatives(train_all.select(*KEYS, "label"), positive_ratio, seed)
-    is_val = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(10_000)) < int(val_share * 10_000))
-    train = cut_lineage(train_all.join(kept.select(*KEYS), KEYS, "left_semi").withColumn("is_val", is_val))
-    test = table.where(F.col("split") == "test")
-    truth = distinct_truth(ctx.validation).join(test.select("customer_id").distinct(), "customer_id", "left_semi")
-    return RerankerData(ft, cols, train, test, truth)
+    table = ft.table.join(labeled.select(*KEYS, "label", "user_type"), KEYS)
+    table = cut_lineage(table.join(reranker_splits(labeled, seed), "customer_id"))
+    fit_rows = table.where("split = 'train'")
+    kept = downsample_negatives(fit_rows.select(*KEYS, "label"), positive_ratio, seed)
+    train = fit_rows.join(kept.select(*KEYS), KEYS, "left_semi").unionByName(table.where("split = 'early_stopping'"))
+    train = cut_lineage(train.withColumn("is_val", F.col("split") == "early_stopping"))
+    test = table.where("split = 'test'")
+    later = distinct_truth(ctx.validation)
+    truth, stop_truth = (later.join(t.select("customer_id").distinct(), "customer_id", "left_semi") for t in (test, train.where("is_val")))
+    return RerankerData(ft, cols, train, test, truth, cut_lineage(stop_truth))
 
 
-def fit_gbt(
-    data: RerankerData, preset: GBTPreset = STANDARD, columns: list[str] | None = None, seed: int = 42, rounds: int | None = None
-) -> PipelineModel:
-    """Boosted trees with as many rounds as serve the validation customers best.
+def by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows, stored in as few partitions as their number needs: each round of
+    boosting starts a task for every partition and level. Equal ``keys`` stay together."""
+    rows = cut_lineage(rows)
+    return cut_lineage(rows.repartition(rows.count() // TASK_ROWS + 1, *keys))
+
+
+def _vectors(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep").transform(rows)
+
 
-    Boosting runs for the preset's rounds; the loss on validation rows after each
-    round then says how many to keep. ``rounds`` fixes the number instead.
+def fit_gbt(
+    data: RerankerData,
+    preset: GBTPreset = STANDARD,
+    columns: list[str] | None = None,
+    seed: int = 42,
+    rounds: int | None = None,
+    patience: int = PATIENCE,
+    most_rounds: int = MOST_ROUNDS,
+) -> TreeEnsemble:
+    """Boosted trees with as many rounds as serve the early-stopping customers best.
+
+    Boosting goes on until ``patience`` rounds brought no lower loss on their pairs;
+    the rounds after the best one are cut off. ``rounds`` fixes the number instead.
     """
-    cols = columns or data.columns
-    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-    rows = cut_lineage(assembler.transform(data.train).select("features", "label", "is_val"))
-    train, validation = rows.where("NOT is_val"), rows.where("is_val")
+    return _fit_gbt(data, preset, columns, seed, rounds, patience, most_rounds)[0]
+
 
-    def fit(count: int):
-        return GBTClassifier(
+def _fit_gbt(data, preset, columns=None, seed=42, rounds=None, patience=PATIENCE, most_rounds=MOST_ROUNDS):
+    cols = columns or data.columns
+    train, validation = by_size(_vectors(data.train.where("NOT is_val"), cols).select("features", "label")), data.train.where("is_val")
+    stop = rounds is None and not validation.isEmpty()
+    count = rounds or patience * 6 // 5
+    while True:
+        model = GBTClassifier(
             labelCol="label",
             featuresCol="features",
             maxDepth=preset.max_depth,
@@ -129,22 +150,11 @@ def fit_gbt(
             maxIter=count,
             seed=seed,
         ).fit(train)
-
-    model = fit(rounds or preset.max_iter)
-    if rounds is None and not validation.isEmpty():
-        losses = model.evaluateEachIteration(validation)
-        best = int(np.argmin(losses)) + 1
-        if best < len(losses):  # the first trees of a shorter run are the same
-            model = fit(best)
-    return PipelineModel(stages=[assembler, model])
-
-
-def score_pairs(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """``(model, customer_id, article_id, pred_score)``: keys travel with scores."""
-    out = model.transform(rows)
-    return out.select(
-        F.lit(name).alias("model"), *KEYS, vector_to_array("probability")[1].alias("pred_score")
-    )
+        packed = TreeEnsemble.of(model.trees, model.treeWeights, cols, logistic=True)
+        best = int(np.argmin(packed.losses(validation))) + 1 if stop else len(packed)
+        if not stop or count - best >= patience or count >= most_rounds:
+            return packed.first(best), model
+        count = min(2 * count, most_rounds)  # the first trees stay the same
 
 
 def map_of(scores: DataFrame, truth: DataFrame) -> float:
@@ -152,11 +162,11 @@ def map_of(scores: DataFrame, truth: DataFrame) -> float:
     return float(row["map"]) if row else 0.0
 
 
-def feature_importance(model: PipelineModel, columns: list[str], threshold: float = 0.001, top: int = 20) -> DataFrame:
+def feature_importance(model, columns: list[str], threshold: float = 0.001, top: int = 20) -> DataFrame:
     """Gain share per feature (shares sum to 1), with rank and a low-gain flag."""
     from pyspark.sql import SparkSession
 
-    imp = model.stages[-1].featureImportances.toArray()
+    imp = model.featureImportances.toArray()
     rows = sorted(((c, float(v)) for c, v in zip(columns, imp)), key=lambda r: (-r[1], r[0]))
     spark = SparkSession.getActiveSession()
     table = spark.createDataFrame(
@@ -210,93 +220,78 @@ def _lambda_kernel(objective: str, seed: int):
     return grads
 
 
-def _val_map(scored: DataFrame, truth: DataFrame) -> float:
-    scores = scored.where("is_val").select(F.lit("m").alias("model"), *KEYS, F.col("score").alias("pred_score"))
-    val_truth = truth.join(scored.where("is_val").select("customer_id").distinct(), "customer_id", "left_semi")
-    return map_of(scores, val_truth)
+def _newton_rows(kernel, model: TreeEnsemble):
+    """Per partition of whole customers: rows with the target and weight of the next tree."""
+    import pandas as pd
 
+    def run(batches):
+        pdf = pd.concat(batches, ignore_index=True)
+        pdf["score"] += model.margins(np.stack(pdf["x"])) if len(pdf) else 0.0
+        found = [kernel(group)[["g", "h"]].set_axis(group.index) for _, group in pdf.groupby("customer_id", sort=False)]
+        if found:
+            rows = pdf.join(pd.concat(found)).query("h > 1e-12")
+            yield pd.DataFrame({"x": rows["x"], "target": -rows["g"] / rows["h"], "w": rows["h"]})
 
-@dataclass
-class BoostedRanker:
-    trees: list
-    rate: float
-    columns: list[str]
+    return run
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        data = VectorAssembler(inputCols=self.columns, outputCol="features", handleInvalid="keep").transform(rows)
-        data = data.select(*KEYS, "features").withColumn("pred_score", F.lit(0.0))
-        for tree in self.trees:
-            data = tree.transform(data).withColumn("pred_score", F.col("pred_score") + self.rate * F.col("prediction")).drop(
-                "prediction"
-            )
-        return data.select(F.lit(name).alias("model"), *KEYS, "pred_score")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        PipelineModel(self.trees).write().save(f"{path}/trees")
-        spark.createDataFrame([(self.rate, self.columns)], "rate double, columns array<string>").write.parquet(f"{path}/settings")
+def _scored(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The rows with the model's output added to their score."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BoostedRanker:
-        settings = spark.read.parquet(f"{path}/settings").first()
-        return cls(PipelineModel.load(f"{path}/trees").stages, settings.rate, settings.columns)
+    def run(batches):
+        for pdf in batches:
+            yield pdf.assign(score=pdf["score"] + model.margins(np.stack(pdf["x"]))) if len(pdf) else pdf
+
+    return rows.mapInPandas(run, rows.schema)
 
 
 def fit_ranking_booster(
     data: RerankerData,
     objective: str = "lambdarank",
-    max_rounds: int = 200,
+    max_rounds: int = MOST_ROUNDS,
     rate: float = 0.05,
     max_depth: int = 5,
     subsample: float = 1.0,
-    patience: int = 10,
+    patience: int = 20,
     seed: int = 42,
-    checkpoint_every: int = 5,
-) -> tuple[BoostedRanker, list[dict]]:
+    judge_every: int = 5,
+    start: TreeEnsemble | None = None,
+) -> tuple[TreeEnsemble, list[dict]]:
     """Gradient boosting on a ranking objective with per-customer groups.
 
-    Each round computes gradients and Newton weights within every customer's
-    candidate list (one Arrow batch per customer; a list is bounded by the
-    candidate generator), fits one regression tree to ``-g / h`` weighted by
-    ``h``, and adds ``rate`` times its output. Training stops after
-    ``patience`` rounds without a better validation MAP@12.
+    The training rows lie in partitions of whole customers. Each round computes
+    gradients and Newton weights within every customer's candidate list, without a
+    shuffle, fits one regression tree to ``-g / h`` weighted by ``h``, and adds
+    ``rate`` times its output. Every ``judge_every`` rounds the model
+    ranks the full pools of the early-stopping customers; training ends after
+    ``patience`` rounds without a better MAP@12. ``start`` continues an earlier model.
     """
-    assembler = VectorAssembler(inputCols=data.columns, outputCol="features", handleInvalid="keep")
-    base = assembler.transform(data.train).select(*KEYS, "label", "is_val", "features").withColumn("score", F.lit(0.0))
-    base = cut_lineage(base)
-    truth = data.truth.unionByName(
-        data.train.where("label = 1").select(*KEYS)
-    ).distinct()
-    trees, history = [], []
-    best, best_round, cur = -1.0, -1, base
-    for r in range(max_rounds):
-        kernel = _lambda_kernel(objective, seed + r)
-        grads = (
-            cur.where(~F.col("is_val"))
-            .select(*KEYS, "score", "label")
-            .groupBy("customer_id")
-            .applyInPandas(kernel, "customer_id string, article_id long, g double, h double")
-        )
-        fit_rows = cur.join(grads, KEYS).where(F.col("h") > 1e-12).select(
-            "features", (-F.col("g") / F.col("h")).alias("target"), F.col("h").alias("w")
-        )
+    model = start or TreeEnsemble.of([], [], data.columns)
+    features = F.array(*(F.col(c).cast("double") for c in data.columns))
+    rows = data.train.where("NOT is_val").select(*KEYS, "label", F.lit(0.0).alias("score"), features.alias("x"))
+    rows = cut_lineage(_scored(by_size(rows, "customer_id"), model))
+    judged = cut_lineage(data.train.where("is_val").select(*KEYS, *data.columns))
+    history, best, trees = [], (-1.0, 0), []
+    for r in range(len(model), len(model) + max_rounds):
+        pending = TreeEnsemble.of(trees, [rate] * len(trees), data.columns)
+        newton = rows.mapInPandas(_newton_rows(_lambda_kernel(objective, seed + r), pending), "x array<double>, target double, w double")
         if subsample < 1.0:
-            fit_rows = fit_rows.sample(fraction=subsample, seed=seed + r)
-        tree = DecisionTreeRegressor(
-            featuresCol="features", labelCol="target", weightCol="w", maxDepth=max_depth, seed=seed + r
-        ).fit(fit_rows)
-        trees.append(tree)
-        cur = tree.transform(cur).withColumn("score", F.col("score") + rate * F.col("prediction")).drop("prediction")
-        if (r + 1) % checkpoint_every == 0:
-            cur = cut_lineage(cur)
-        val = _val_map(cur, truth)
-        history.append({"round": r + 1, "val_map": val})
-        if val > best + 1e-12:
-            best, best_round = val, r + 1
-        elif r + 1 - best_round >= patience:
-            break
-    keep = max(best_round, 1)
-    return BoostedRanker(trees[:keep], rate, data.columns), history
+            newton = newton.sample(fraction=subsample, seed=seed + r)
+        newton = newton.select(array_to_vector("x").alias("features"), "target", "w").persist()  # a tree reads its rows several times
+        if not trees and newton.isEmpty():
+            break  # no customer bought some candidates and left others
+        trees.append(DecisionTreeRegressor(featuresCol="features", labelCol="target", weightCol="w", maxDepth=max_depth, seed=seed + r).fit(newton))
+        newton.unpersist()
+        if len(trees) == judge_every:
+            grown, trees = TreeEnsemble.of(trees, [rate] * judge_every, data.columns), []
+            rows, model = cut_lineage(_scored(rows, grown)), model + grown
+            val = map_of(model.score(judged, objective), data.stop_truth)
+            history.append({"round": r + 1, "val_map": val})
+            if val > best[0] + 1e-12:
+                best = val, r + 1
+            elif r + 1 - best[1] >= patience:
+                break
+    return model.first(best[1]), history
 
 
 # --------------------------------------------------------------------------
@@ -493,14 +488,13 @@ def fit_towers(
     stats = data.train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     mean = {t: np.asarray([stats[f"m_{c}"] or 0.0 for c in cs]) for t, cs in towers.items()}
     std = {t: np.asarray([(stats[f"s_{c}"] or 0.0) or 1.0 for c in cs]) for t, cs in towers.items()}
-    weights_row = class_weights(data.train).first()
+    weights_row = class_weights(data.train.where("NOT is_val")).first()
     pos_weight = float(weights_row["pos_weight"])
     params = init_towers({t: len(cs) for t, cs in towers.items()}, seed)
     keys = sorted(params)
     shapes = {k: params[k].shape for k in keys}
     fit_rows = data.train.where(~F.col("is_val")).select(*KEYS, "label", *cols)
     val_rows = data.train.where("is_val")
-    truth = data.train.where("label = 1").select(*KEYS)
     history, best_params, best_map, since_best, rate = [], params, -1.0, 0, lr
     for epoch in range(max_epochs):
         bc = spark.sparkContext.broadcast((params, mean, std, epoch))
@@ -521,8 +515,7 @@ def fit_towers(
         params = new
         model = TowerModel(params, towers, mean, std)
         val_scores = model.score(val_rows, "two_tower")
-        val_truth = truth.join(val_rows.select("customer_id").distinct(), "customer_id", "left_semi")
-        val = map_of(val_scores, val_truth)
+        val = map_of(val_scores, data.stop_truth)
         history.append({"epoch": epoch + 1, "val_map": val, "lr": rate})
         if val > best_map + 1e-12:
             best_map, best_params, since_best = val, params, 0
@@ -545,7 +538,7 @@ def run_gbt_reranker(spark, data_dir: str) -> DataFrame:
     out = None
     for preset in (STANDARD, DEEP):
         model = fit_gbt(data, preset)
-        scores = score_pairs(model, data.test, preset.name)
+        scores = model.score(data.test, preset.name)
         out = scores if out is None else out.unionByName(scores)
     return out
 
@@ -579,7 +572,7 @@ def run_epoch_selection(spark, data_dir: str) -> DataFrame:
 
 def run_feature_importance(spark, data_dir: str) -> DataFrame:
     data = reranker_data(JobContext(spark, data_dir))
-    return feature_importance(fit_gbt(data, STANDARD), data.columns)
+    return feature_importance(_fit_gbt(data, STANDARD)[1], data.columns)
 
 
 def run_batch_scoring(spark, data_dir: str) -> DataFrame:
@@ -589,22 +582,81 @@ def run_batch_scoring(spark, data_dir: str) -> DataFrame:
     data = reranker_data(JobContext(spark, data_dir))
     model = fit_gbt(data, STANDARD)
     path = f"{run_folder(spark, 'gbt_model')}/model"
-    model.write().save(path)
-    loaded = PipelineModel.load(path)
-    return score_pairs(loaded, data.test, STANDARD.name).select(*KEYS, "pred_score")
+    model.save(spark, path)
+    return TreeEnsemble.load(spark, path).score(data.test, STANDARD.name).select(*KEYS, "pred_score")
+
+
+def fit_all(data: RerankerData) -> dict[str, TreeEnsemble | TowerModel]:
+    """Every reranker by name, fitted on the same split."""
+    return {
+        "gbt_standard": fit_gbt(data, STANDARD),
+        "gbt_deep": fit_gbt(data, DEEP),
+        "lambdarank": fit_ranking_booster(data, "lambdarank", rate=0.05, max_depth=5)[0],
+        "xendcg": fit_ranking_booster(data, "xendcg", rate=0.03, max_depth=6, subsample=0.9)[0],
+        "two_tower": fit_towers(data)[0],
+    }
+
+
+def _with_ensemble(scores: DataFrame) -> DataFrame:
+    """The scores, and the mean of three unlike models' rescaled ones."""
+    from shelfwise.operators.ensemble import minmax_scores
+
+    parts = minmax_scores(scores.where(F.col("model").isin("two_tower", "lambdarank", "gbt_standard")))
+    mean = parts.groupBy(*KEYS).agg((F.sum("norm_score") / 3).alias("pred_score"))
+    return scores.unionByName(mean.withColumn("model", F.lit("ensemble")))
+
+
+def judge_reloaded(data: RerankerData, models: dict, popular: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Save and reload every model, and judge the reloaded ones on the test customers.
+
+    ``popular`` has the popularity scores of the same pairs. Returns the report, one
+    row for each model, and the scores of all test pairs.
+    """
+    from shelfwise.operators.metrics import leaderboard
+    from shelfwise.sources.stages import write_stage
+
+    spark = data.test.sparkSession
+    before, after = [], []
+    for name, model in models.items():
+        model.save(spark, f"{folder}/{name}")
+        before.append(model.score(data.test, name))
+        after.append(type(model).load(spark, f"{folder}/{name}").score(data.test, name))
+    before, after = (write_stage(_with_ensemble(reduce(DataFrame.unionByName, x)), spark, "reranker_test_scores") for x in (before, after))
+    both = after.join(before.withColumnRenamed("pred_score", "saved"), ["model", *KEYS])
+    difference = both.groupBy("model").agg(F.max(F.abs(F.col("pred_score") - F.col("saved"))).alias("reload_difference"))
+    board = leaderboard(after, data.truth, ks=(12,)).select("model", *(F.col(c).alias(f"{c}_at_12") for c in ("map", "precision", "recall", "ndcg")))
+    size = data.test.agg(F.countDistinct("customer_id").alias("n_customers"), F.count("*").alias("n_pairs"))
+    known = popular.select(F.lit("popularity").alias("model"), *KEYS, F.col("score").alias("pred_score"))
+    report = attach_row(board.join(difference, "model"), size).withColumn("popularity_map", F.lit(map_of(known, data.truth)))
+    columns = ["model", "map_at_12", "precision_at_12", "recall_at_12", "ndcg_at_12", "popularity_map", "n_customers", "n_pairs", "reload_difference"]
+    return report.select(*columns), after
+
+
+def run_reranker_test_report(spark, data_dir: str) -> DataFrame:
+    """Fit, save, reload and test all rerankers; the report is also written as CSV."""
+    from shelfwise.functions.workspace import run_folder
+    from shelfwise.operators.collaborative import popularity_scorer
+    from shelfwise.sources.stages import write_csv_report, write_stage
+
+    ctx = JobContext(spark, data_dir)
+    data = reranker_data(ctx, with_images=True)
+    popular = popularity_scorer(data.test.select(*KEYS), ctx.train)
+    report, _ = judge_reloaded(data, fit_all(data), popular, run_folder(spark, "rerankers"))
+    report = write_stage(report, spark, "reranker_test_report")
+    write_csv_report(report, spark, "reranker_test_report")
+    return report
 
 
 def run_ablation_study(spark, data_dir: str) -> DataFrame:
     """Refit without each feature group; MAP@12 change against the full model."""
     data = reranker_data(JobContext(spark, data_dir), with_images=True)
     model = fit_gbt(data, STANDARD)
-    rounds = model.stages[-1].getNumTrees
-    full = map_of(score_pairs(model, data.test, "full"), data.truth)
+    full = map_of(model.score(data.test, "full"), data.truth)
     rows = []
     types = dict(data.features.table.dtypes)
     for group, cols in data.features.groups.items():
         keep = [c for c in data.columns if c not in cols and types.get(c) != "string"]
-        m = map_of(score_pairs(fit_gbt(data, STANDARD, keep, rounds=rounds), data.test, group), data.truth)
+        m = map_of(fit_gbt(data, STANDARD, keep, rounds=len(model)).score(data.test, group), data.truth)
         rows.append((group, full, m, full - m, (100.0 * (full - m) / full) if full else None))
     table = spark.createDataFrame(
         rows, "dropped_group string, full_map double, map double, contribution double, contribution_pct double"

@@ -208,6 +208,28 @@ def user_holdout(labeled: DataFrame, test_size: float = 0.3, seed: int = 42) ->
     )
 
 
+def reranker_splits(labeled: DataFrame, seed: int = 42) -> DataFrame:
+    """``(customer_id, split)``: who tests rerankers, who stops them early, who trains.
+
+    Customers are ordered by the SHA-256 of ``seed:customer_id``, so a customer's place
+    depends on the ids alone. Of the validation customers the first 3 in 10 test; of
+    those left, and of all other customers, the first 3 in 20 serve early stopping.
+    Shares are rounded up.
+    """
+    users = labeled.select("customer_id", "user_type").distinct()
+    users = users.withColumn("_place", F.sha2(F.concat(F.lit(f"{seed}:"), "customer_id").cast("binary"), 256))
+    parts = []
+    for kind, test in (("validation", 3), ("training_only", 0)):
+        mine = users.where(F.col("user_type") == kind)
+        n = mine.count()
+        tests = -(-test * n // 10)
+        stops = -(-3 * (n - tests) // 20)
+        place = dense_index(mine, "_place", "_rank")
+        split = F.when(F.col("_rank") < tests, "test").when(F.col("_rank") < tests + stops, "early_stopping").otherwise("train")
+        parts.append(mine.join(place, "_place").select("customer_id", split.alias("split")))
+    return parts[0].union(parts[1])
+
+
 NUMERIC_ATTRIBUTES = ["fn", "active", "age"]
 TEXT_ATTRIBUTES = ["club_member_status", "fashion_news_frequency", "postal_code"]
 
@@ -339,6 +361,12 @@ def run_downsample_negatives(spark, data_dir: str) -> DataFrame:
     return downsample_negatives(labeled_pairs(JobContext(spark, data_dir)))
 
 
+def run_reranker_holdout_split(spark, data_dir: str) -> DataFrame:
+    """All labelled pairs with the split of their customer."""
+    labeled = labeled_pairs(JobContext(spark, data_dir))
+    return labeled.join(reranker_splits(labeled), "customer_id").select("customer_id", "article_id", "user_type", "label", "split")
+
+
 def run_user_holdout(spark, data_dir: str) -> DataFrame:
     return user_holdout(labeled_pairs(JobContext(spark, data_dir)))
 

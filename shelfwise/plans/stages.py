@@ -32,7 +32,7 @@ from shelfwise.operators.candidates import six_strategy_candidates
 from shelfwise.operators.features import candidate_pairs
 from shelfwise.operators.metrics import distinct_truth, map_at_k
 from shelfwise.plans.context import JobContext
-from shelfwise.sources.stages import materialize, source_version, write_json_document, write_stage
+from shelfwise.sources.stages import materialize, source_version, write_json_document
 from shelfwise.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
@@ -77,28 +77,13 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage four; returns hold-out scores of every trained reranker and saves
-    the models that gave them."""
+    """Stage four; trains on the candidates of stage two, saves every reranker and
+    returns the reloaded models' scores of the test customers' pairs."""
     ctx = JobContext(spark, data_dir)
-    data = rankers.reranker_data(ctx, with_images=True)
-    folder = run_folder(spark, "rerankers")
-    outputs = []
-    for preset in (rankers.STANDARD, rankers.DEEP):
-        model = rankers.fit_gbt(data, preset)
-        model.write().save(f"{folder}/{preset.name}")
-        outputs.append(rankers.score_pairs(model, data.test, preset.name))
-    lambdarank, _ = rankers.fit_ranking_booster(data, "lambdarank")
-    lambdarank.save(spark, f"{folder}/lambdarank")
-    outputs.append(lambdarank.score(data.test, "lambdarank"))
-    towers, _ = rankers.fit_towers(data)
-    towers.save(spark, f"{folder}/two_tower")
-    outputs.append(towers.score(data.test, "two_tower"))
-    scores = outputs[0]
-    for o in outputs[1:]:
-        scores = scores.unionByName(o)
-    scores = write_stage(scores, spark, "reranker_scores")
-    board = map_at_k(scores, data.truth).where(F.col("variant") == "standard").collect()
-    log.info("hold-out MAP@12: %s", {r["model"]: r["map"] for r in board})
+    data = rankers.reranker_data(ctx, with_images=True, pairs=candidate_generation(spark, data_dir).select(*KEYS))
+    popular = cf.popularity_scorer(data.test.select(*KEYS), ctx.train)
+    report, scores = rankers.judge_reloaded(data, rankers.fit_all(data), popular, run_folder(spark, "rerankers"))
+    log.info("test MAP@12: %s", {r.model: r.map_at_12 for r in report.collect()})
     return scores
 
 

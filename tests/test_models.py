@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from shelfwise.operators import rankers, sequences
+from shelfwise.operators.trees import TreeEnsemble
 
 EXAMPLES = "customer_id string, epoch int, input_ids array<long>, labels array<long>"
 
@@ -45,12 +47,34 @@ def rows(spark):
     return spark.createDataFrame([("a", k, float(k % 7), float(k % 3)) for k in range(40)], "customer_id string, article_id long, x double, y double")
 
 
-def test_loaded_ranker_scores_alike(spark, rows, tmp_path):
+def test_packed_trees_score_like_their_models(spark, rows, tmp_path):
     data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
-    trees = [DecisionTreeRegressor(labelCol=c, maxDepth=2).fit(data) for c in ("x", "y")]
-    model = rankers.BoostedRanker(trees, 0.1, ["x", "y"])
+    trees = [DecisionTreeRegressor(labelCol=c, maxDepth=d).fit(data) for c, d in (("x", 2), ("y", 1), ("x", 0), ("y", 4))]
+    model = TreeEnsemble.of(trees[:2], [0.1, 0.2], ["x", "y"]) + TreeEnsemble.of(trees[2:], [0.3, 0.4], ["x", "y"])
+    want = [0.0] * rows.count()
+    for tree, weight in zip(trees, (0.1, 0.2, 0.3, 0.4)):
+        want = [w + weight * r.prediction for w, r in zip(want, tree.transform(data).orderBy("article_id").collect())]
+    assert [s[2] for s in _scores(model, rows)] == pytest.approx(want)
     model.save(spark, f"{tmp_path}/model")
-    assert _scores(rankers.BoostedRanker.load(spark, f"{tmp_path}/model"), rows) == _scores(model, rows)
+    loaded = TreeEnsemble.load(spark, f"{tmp_path}/model")
+    assert _scores(loaded, rows) == _scores(model, rows) and loaded.columns == ["x", "y"]
+    assert _scores(model.first(0), rows)[0][2] == 0 and len(model.first(3)) == 3
+    empty = TreeEnsemble.of([], [], ["x"])
+    empty.save(spark, f"{tmp_path}/empty")
+    assert _scores(TreeEnsemble.load(spark, f"{tmp_path}/empty"), rows)[0][2] == 0
+
+
+def test_boosting_stops_when_patience_ends(spark, rows):
+    """Made-up labels that two features explain, with every ninth one wrong."""
+    flip = F.when(F.col("article_id") % 9 == 0, 1).otherwise(0)
+    many = spark.range(2000).select(F.col("id").cast("string").alias("customer_id"), F.col("id").alias("article_id"), (F.col("id") % 13).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    many = many.withColumn("label", ((F.col("x") + F.col("y") > 9).cast("int").bitwiseXOR(flip)).cast("int")).withColumn("is_val", F.col("article_id") % 5 == 0)
+    data = rankers.RerankerData(None, ["x", "y"], many, many, many, many)
+    preset = rankers.GBTPreset("quick", 2, 0.5, 1.0, 1.0, 1)
+    model = rankers.fit_gbt(data, preset, patience=10)
+    longer = rankers.fit_gbt(data, preset, rounds=len(model) + 10)
+    losses = longer.losses(many.where("is_val"))
+    assert len(model) > 1 and losses.argmin() + 1 == len(model) and losses[-1] < losses[0]
 
 
 def test_loaded_towers_score_alike(spark, rows, tmp_path):

@@ -306,17 +306,6 @@ def test_changed_input_is_staged_anew(spark, sf0001, tmp_path):
     assert raw.raw_load_typed(spark, folder, root=root).count() == 10
 
 
-def test_boosting_adds_trees_that_help(spark, sf0001):
-    from shelfwise.operators import rankers
-
-    data = rankers.reranker_data(JobContext(spark, sf0001))
-    model = rankers.fit_gbt(data, rounds=None)
-    gbt = model.stages[-1]
-    losses = gbt.evaluateEachIteration(model.stages[0].transform(data.train.where("is_val")).select("features", "label"))
-    assert gbt.getNumTrees > 1
-    assert losses[-1] == min(losses) < losses[0]
-
-
 def test_equal_similarities_rank_by_id(spark):
     # Made-up counts: every customer but c0 has the same direction, with other lengths.
     rows = [("c0", 1, 1), ("c0", 2, 2)] + [(f"c{i}", a, a * i) for i in range(1, 9) for a in (1, 2, 3)]
