@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.packed import part_count
-from shelfwise.llm.tables import buckets, table
+from shelfwise.llm.tables import table
 from shelfwise.llm.words import Words, group_edges, mix, pack, unpack, words_of
 
+GROUP_WORDS = 2_000_000  #: whose terms one range adds up; a group of documents has half of it
 PAIR_PRIOR = 5.0  #: occurrences of a word before its pairs outweigh single words
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,14 +66,13 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     target words every score is 0 or less. A very long text is scored whole. Further
     columns are ignored.
     """
-    spark = docs.sparkSession
-    groups, parts = 2 * buckets(spark) + 1, part_count(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     good = targets.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
     sizes = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).alias("n"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     target_total = sizes.join(good, "doc_id", "left_semi").agg(F.sum("n")).first()[0] or 0
     least = 1 / max(total, 1)
+    groups, parts = 2 * (total // GROUP_WORDS) + 1, total // GROUP_WORDS + 1
 
     group = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(groups)).cast("int").alias("group")
     texts, good = texts.select("doc_id", "text", group), good.select("doc_id", group_of(groups))

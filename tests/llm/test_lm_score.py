@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shelfwise.llm import lm_score
 from shelfwise.llm.lm_score import PAIR_PRIOR, score_documents
 
 
@@ -39,7 +40,8 @@ def check(spark, docs, targets):
     return {r.doc_id: r.score for r in rows}
 
 
-def test_equals_plain_counters(spark):
+def test_equals_plain_counters(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "GROUP_WORDS", 1500)  # several groups and ranges
     # Made-up words: targets favour the first half of the vocabulary.
     rng = random.Random(4)
     docs = [(i, " ".join(f"w{int(rng.triangular(0, 40, 5 if i % 3 else 35))}" for _ in range(rng.randint(1, 80)))) for i in range(300)]
