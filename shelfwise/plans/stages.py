@@ -77,10 +77,13 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage four; trains on the candidates of stage two, saves every reranker and
-    returns the reloaded models' scores of the test customers' pairs."""
+    """Stage four; trains on the candidates that stage two found for the customers
+    worth scoring, saves every reranker and returns the reloaded models' scores of the
+    test customers' pairs."""
     ctx = JobContext(spark, data_dir)
-    data = rankers.reranker_data(ctx, with_images=True, pairs=candidate_generation(spark, data_dir).select(*KEYS))
+    active = prepare.active_cohort(ctx.purchases, ctx.horizon)
+    pairs = prepare.restrict(candidate_generation(spark, data_dir), active, "customer_id").select(*KEYS)
+    data = rankers.reranker_data(ctx, with_images=True, pairs=pairs)
     popular = cf.popularity_scorer(data.test.select(*KEYS), ctx.train)
     report, scores = rankers.judge_reloaded(data, rankers.fit_all(data), popular, run_folder(spark, "rerankers"))
     log.info("test MAP@12: %s", {r.model: r.map_at_12 for r in report.collect()})

@@ -93,3 +93,21 @@ def test_lambda_gradients_by_hand(spark):
     found = rankers._lambda_kernel("lambdarank", 0)(group)
     change = 1 - 1 / np.log2(3)
     assert np.allclose(found["g"], [change / 2, -change / 2]) and np.allclose(found["h"], [change / 4] * 2)
+
+
+def test_reranker_splits_follow_the_hash_order(spark):
+    import hashlib
+
+    from shelfwise.operators.training import reranker_splits
+
+    users = [(f"c{i}", k, "validation" if i % 3 else "training_only") for i in range(101) for k in range(i % 2 + 1)]
+    labeled = spark.createDataFrame(users, "customer_id string, article_id long, user_type string")
+    got = {r.customer_id: r.split for r in reranker_splits(labeled).collect()}
+    want = {}
+    for kind, tests in (("validation", 3), ("training_only", 0)):
+        order = sorted({c for c, _, t in users if t == kind}, key=lambda c: hashlib.sha256(f"42:{c}".encode()).hexdigest())
+        a = -(-tests * len(order) // 10)
+        b = a + -(-3 * (len(order) - a) // 20)
+        want |= {c: "test" if k < a else "early_stopping" if k < b else "train" for k, c in enumerate(order)}
+    assert got == want
+    assert reranker_splits(labeled.limit(0)).collect() == []
