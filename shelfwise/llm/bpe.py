@@ -155,13 +155,11 @@ def _distinct(w: Words, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray,
     codes, distinct = pd.factorize(w.span_hash(begin, end))
     first = np.zeros(len(distinct), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
-    size = end - begin
-    other = size != size[first][codes]
-    same = np.where(other, 0, size)
-    at = ragged(begin, same)
-    differs = w.data[at] != w.data[ragged(begin[first][codes], same)]
-    if differs.any():
-        other |= np.isin(np.arange(len(codes)), np.repeat(np.arange(len(codes)), same)[differs])
+    size, like = end - begin, first[codes]
+    other = size != size[like]
+    shift = np.repeat(np.where(other, 0, begin[like] - begin).astype(np.int32), size)
+    differs = np.flatnonzero(w.data != w.data[np.arange(len(shift), dtype=np.int32) + shift])
+    other[np.searchsorted(end, differs, side="right")] = True
     if other.any():
         odd = np.flatnonzero(other)
         more, names = pd.factorize(np.array([w.data[begin[k] : end[k]].tobytes() for k in odd], object))

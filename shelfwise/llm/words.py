@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,6 @@ class Words:
 
     rows: int  #: texts covered
     text: np.ndarray  #: which text a word belongs to, from 0
-    hash: np.ndarray  #: 64-bit hash of the word
     start: np.ndarray  #: byte offset in ``data``
     end: np.ndarray
     first: np.ndarray  #: per text, the index of its first word; one more entry at the end
@@ -85,6 +85,11 @@ class Words:
     bounds: np.ndarray  #: per text, its first byte in ``data``; one more entry at the end
     lower: bool  #: whether hashes take A-Z as a-z
 
+    @cached_property
+    def hash(self) -> np.ndarray:
+        """64-bit hashes of the words."""
+        return self.span_hash(self.start, self.end)
+
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of ascending byte ranges that don't overlap, equal for equal bytes."""
         return range_hash(self.data, start, end, self.lower)
@@ -137,10 +142,9 @@ def _words(data: np.ndarray, bounds: np.ndarray, lower: bool) -> Words:
     after[bounds[1:][filled] - 1] = True
     start = np.flatnonzero(~space & before)
     end = np.flatnonzero(~space & after) + 1
-    hashes = range_hash(data, start, end, lower)
     first = np.searchsorted(start, bounds)
     text = np.repeat(np.arange(rows), np.diff(first))
-    return Words(rows, text, hashes, start, end, first, data, bounds, lower)
+    return Words(rows, text, start, end, first, data, bounds, lower)
 
 
 def runs(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
