@@ -159,8 +159,9 @@ class LineField:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> LineField:
-    """Learn from the lines of at most ``per_class`` documents of each quality;
-    a document's label holds for its lines."""
+    """Learn from the lines of at most ``per_class`` documents of each quality.
+    A line has the label of the document that it comes from, also where
+    ``training_chains`` puts it into another one."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,15 +175,31 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> LineF
     rows = labelled_sample(docs, labels, per_class).mapInArrow(apply, "doc_id long, quality int, lines binary").collect()
     rows.sort(key=lambda r: (r.doc_id, r.lines))
     field = LineField(len(_KINDS) + 4)
-    if rows:
-        lines = [np.frombuffer(r.lines, np.float32).reshape(-1, len(field.line)) for r in rows]
-        owner = np.repeat(np.arange(len(rows)), [len(x) for x in lines])
-        labels_of = np.repeat([r.quality for r in rows], [len(x) for x in lines])
-        measures = np.concatenate(lines).astype(float)
-        field.learn(Lines(owner, np.ones(len(owner)), measures, np.zeros((0, 5))), labels_of)
+    lines = {k: [np.frombuffer(r.lines, np.float32).reshape(-1, len(field.line)) for r in rows if r.quality == k] for k in (0, 1)}
+    chains = list(training_chains(lines[1], lines[0]))
+    if chains:
+        owner = np.repeat(np.arange(len(chains)), [len(y) for _, y in chains])
+        measures = np.concatenate([x for x, _ in chains]).astype(float)
+        field.learn(Lines(owner, np.ones(len(owner)), measures, np.zeros((0, 5))), np.concatenate([y for _, y in chains]))
     return field
 
 
+def training_chains(good: list[np.ndarray], poor: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines and their labels for the chain to learn from.
+
+    Every other good document takes in the lines of a poor one, at its start, its
+    middle or its end in turn, and each line keeps its own label. Thus the chain
+    sees how labels change within a text. The other documents stay as they are.
+    """
+    for k in range(max(len(good), len(poor))):
+        x, y = (group[k] if k < len(group) else None for group in (good, poor))
+        if k % 2 and x is not None and y is not None:
+            at = (k // 2 % 3) * len(x) // 2
+            yield np.concatenate([x[:at], y, x[at:]]), np.repeat([1, 0, 1], [at, len(y), len(x) - at])
+        else:
+            yield from ((lines, np.full(len(lines), label)) for lines, label in ((x, 1), (y, 0)) if lines is not None)
+
+
 def judge_lines(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE) -> DataFrame:
     """Counts and verdict for each document of ``docs`` (doc_id, text), one row
     for each given.

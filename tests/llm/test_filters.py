@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelfwise.llm import line_labels, quality_classifier, url_filter
 from shelfwise.llm.folds import held_out
@@ -72,6 +73,31 @@ def test_decoding_finds_the_best_labels():
         assert got[owner == k].tolist() == best
 
 
+def test_junk_lines_in_a_good_text_get_their_own_label(spark):
+    """Made-up junk lines at the start, in the middle or at the end of plain text."""
+    docs, labels = corpus(spark)
+    field = line_labels.fit(docs, labels)
+    good, junk = " ".join(WORDS * 4) + ".", " ".join(w + "***" for w in WORDS * 2)
+    texts = [[junk, good, good], [good, junk, good], [good, good, junk], [good, junk, junk, junk, junk, junk]]
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    df = df.withColumn("kept", F.lit("carried by the input"))
+    found = {r.doc_id: r for r in line_labels.judge_lines(df, field).collect()}
+    for i, lines in enumerate(texts):
+        sizes = [(len(x.split()), x is good) for x in lines]
+        assert found[i].content_share == sum(n for n, ok in sizes if ok) / sum(n for n, _ in sizes)
+    mixed = line_labels.training_chains([np.ones((4, 1))] * 6, [np.zeros((2, 1))] * 6)
+    assert [y.tolist() for _, y in mixed if 0 < y.mean() < 1] == [[0, 0, 1, 1, 1, 1], [1, 1, 0, 0, 1, 1], [1, 1, 1, 1, 0, 0]]
+
+
+def test_line_labels_of_odd_rows(spark):
+    """No rows at all, rows given twice, and a text of one very long line."""
+    field = line_labels.LineField(10)
+    rows = [(1, "word " * 60), (1, "word " * 60), (None, None), (2, " ".join(f"w{k}" for k in range(300_000)))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert line_labels.judge_lines(df.limit(0), field).collect() == []
+    assert sorted((r.doc_id or 0, r.n_words) for r in line_labels.judge_lines(df, field).collect()) == [(0, 0), (1, 60), (1, 60), (2, 300_000)]
+
+
 def test_models_without_labels(spark):
     docs, labels = corpus(spark, 8)
     none = labels.limit(0)
