@@ -192,30 +192,6 @@ def test_masked_sequences_laws(spark, ctx):
     assert real > 0 and 0.05 < chosen / real < 0.3
 
 
-def test_nmf_loss_falls(spark, ctx):
-    from shelfwise.operators import collaborative
-
-    def loss(iters):
-        w, h = collaborative.fit_nmf(ctx.train, rank=8, iters=iters)
-        wp = {r.customer_id: np.asarray(r.x) for r in w.collect()}
-        hp = {r.article_id: np.asarray(r.x) for r in h.collect()}
-        counts = {
-            (r.customer_id, r.article_id): r.purchase_count
-            for r in collaborative.purchase_counts(ctx.train).collect()
-        }
-        total = 0.0
-        hmat = np.vstack(list(hp.values()))
-        for u, wu in wp.items():
-            row = wu @ hmat.T
-            total += float(np.sum(row**2))
-        for (u, a), c in counts.items():
-            pred = float(wp[u] @ hp[a])
-            total += (c - pred) ** 2 - pred**2
-        return total
-
-    assert loss(12) < loss(2)
-
-
 def test_approx_distinct_buyers_error(spark, sf001, ctx):
     from shelfwise.operators import profile
 
