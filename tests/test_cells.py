@@ -38,3 +38,13 @@ def test_every_pair_meets_in_one_cell(spark, monkeypatch, entity, via, other):
     want = _cosines(rows, 0 if entity == "customer_id" else 1)
     assert len(got) == len(want)
     assert all(math.isclose(r.similarity, want[r[0], r[1]], rel_tol=1e-12) for r in got)
+
+
+def test_cells_keep_the_best_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CELL_WEIGHTS", 30)
+    rows, df = _purchases(spark)
+    got = similarity.cosine_pairs(df, "customer_id", "article_id", "purchase_count", "other", df.select("customer_id").where("customer_id < 'c10'"), k=3).collect()
+    want = {}
+    for (a, b), s in sorted(_cosines(rows, 0).items(), key=lambda x: (-round(x[1], 9), x[0])):
+        want.setdefault(a, []).append(b)
+    assert {(r[0], r[1]) for r in got} == {(a, b) for a, bs in want.items() if a < "c10" for b in bs[:3]}
