@@ -48,3 +48,24 @@ def test_cells_keep_the_best_neighbours(spark, monkeypatch):
     for (a, b), s in sorted(_cosines(rows, 0).items(), key=lambda x: (-round(x[1], 9), x[0])):
         want.setdefault(a, []).append(b)
     assert {(r[0], r[1]) for r in got} == {(a, b) for a, bs in want.items() if a < "c10" for b in bs[:3]}
+
+
+def test_text_search_holds_few_scores_at_once():
+    import pandas as pd
+
+    from shelfwise.operators.text import _cosine_topk_kernel
+
+    rng = np.random.default_rng(7)
+    items, profiles = rng.random((20_000, 4)), rng.random((1_500, 4))
+    users = pd.DataFrame({"customer_id": [f"c{i}" for i in range(1_500)], "profile": list(profiles), "bought": [[i, i + 1] for i in range(1_500)]})
+    articles = pd.DataFrame({"article_id": range(20_000), "vector": list(items)})
+    tracemalloc.start()
+    found = _cosine_topk_kernel(5)(users, articles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6  # all scores of the cell take 240 MB
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    for i in (0, 700, 1_499):
+        scores = np.round(unit(profiles[i : i + 1]) @ unit(items).T, 9)[0]
+        scores[[i, i + 1]] = -1
+        assert found[found.customer_id == f"c{i}"].article_id.tolist() == np.lexsort((np.arange(20_000), -scores))[:5].tolist()
