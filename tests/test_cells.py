@@ -69,3 +69,11 @@ def test_text_search_holds_few_scores_at_once():
         scores = np.round(unit(profiles[i : i + 1]) @ unit(items).T, 9)[0]
         scores[[i, i + 1]] = -1
         assert found[found.customer_id == f"c{i}"].article_id.tolist() == np.lexsort((np.arange(20_000), -scores))[:5].tolist()
+
+
+def test_only_pairs_with_a_common_key_are_compared(spark):
+    # Made-up weights: all three share article 1, but only a and b share the key -5.
+    rows = [("a", 1, 1.0), ("b", 1, 1.0), ("c", 1, 1.0), ("b", 2, 1.0), ("a", -5, 0.0), ("b", -5, 0.0), ("c", -6, 0.0)]
+    df = spark.createDataFrame(rows, "customer_id string, article_id long, w double")
+    got = {tuple(r) for r in similarity.cosine_pairs(df, "customer_id", "article_id", "w", "other", by_keys=True).collect()}
+    assert {(a, b, round(s, 9)) for a, b, s in got} == {("a", "b", round(0.5**0.5, 9)), ("b", "a", round(0.5**0.5, 9))}
