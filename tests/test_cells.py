@@ -77,3 +77,15 @@ def test_only_pairs_with_a_common_key_are_compared(spark):
     df = spark.createDataFrame(rows, "customer_id string, article_id long, w double")
     got = {tuple(r) for r in similarity.cosine_pairs(df, "customer_id", "article_id", "w", "other", by_keys=True).collect()}
     assert {(a, b, round(s, 9)) for a, b, s in got} == {("a", "b", round(0.5**0.5, 9)), ("b", "a", round(0.5**0.5, 9))}
+
+
+def test_copurchase_scores_are_summed_without_another_shuffle(spark):
+    from shelfwise.operators.candidates import copurchase_candidates
+
+    # Made-up rows: article 1 is recent, so it is never proposed; article 4 has no neighbours.
+    recent = spark.createDataFrame([("a", 1), ("a", 2), ("b", 4)], "customer_id string, article_id long")
+    neighbors = spark.createDataFrame([(1, 3, 1.0), (2, 3, 0.5), (2, 1, 1.0), (2, 5, 0.25)], "article_id long, other_article_id long, score double")
+    found = copurchase_candidates(recent, neighbors)
+    above, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("Generate inline")
+    assert "Exchange" not in above
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 1.5, 1), ("a", 5, 0.25, 2)}
