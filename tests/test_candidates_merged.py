@@ -61,3 +61,20 @@ def test_variety_of_zero_and_repeated_vectors(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [0.0, 0.0])], "article_id long, vector array<double>")
     got = {r.customer_id: (round(r.semantic_diversity, 9), round(r.semantic_range, 9)) for r in text.semantic_diversity(train, vectors, 2).collect()}
     assert got == {"a": (0, 0), "b": (0.4, 0), "c": (1, 0), "d": (1, 0), "e": (0, 0)}
+
+
+def test_each_strategy_travels_as_one_list(spark):
+    found = {n: spark.createDataFrame([("a", i, 0.5), ("a", 9, i - 1.0), (None, i, 0.1)], f"customer_id string, article_id long, {n} double") for i, n in enumerate(candidates.STRATEGY_SCORES)}
+    merged = candidates.merge_candidates(found)
+    got = {(r.customer_id, r.article_id): tuple(r)[2:] for r in merged.collect()}
+    assert got["a", 9] == (-1.0, 0.0, 1.0, 2.0, 3.0, 3) and got["a", 2] == (0.0, 0.0, 0.5, 0.0, 0.0, 1) and len(got) == 11
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list") == len(found)
+
+
+def test_candidates_are_merged_with_customers_as_numbers(spark, sf0001):
+    from shelfwise.plans.context import JobContext
+
+    ctx = JobContext(spark, sf0001)
+    assert dict(candidates.numbered_candidates(ctx).dtypes)["customer_id"] == "bigint"
+    assert dict(candidates.behavioural_candidates(ctx).dtypes)["customer_id"] == "string"
