@@ -195,15 +195,16 @@ def purchase_distribution(purchases: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers per article and ISO week (HyperLogLog++).
+def approx_distinct_buyers(purchases: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct buyers per article and ISO week (HyperLogLog, about 1% error).
 
-    The sketch is merged partially before the shuffle, so the aggregate costs
-    one small state per group and task however many buyers a group has.
+    Most articles have few buyers in a week. These sketches grow with the buyers
+    they have seen, up to ``2 ** precision`` registers, so that many small groups
+    need little memory.
     """
     week = F.date_trunc("week", F.col("t_dat")).cast("date")
     return purchases.groupBy("article_id", week.alias("week_start")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).cast("long").alias("approx_buyers"),
         F.count(F.lit(1)).cast("long").alias("n_rows"),
     )
 
