@@ -49,3 +49,12 @@ def test_pair_features_are_built_before_customers_are_named(spark, sf0001):
     for build in (features.run_copurchase_features, features.run_rank_features):
         plan = _plan(build(spark, sf0001))
         assert plan.index("customer_id_name") < plan.index("Window")
+
+
+def test_feature_groups_read_stored_candidates(spark, sf0001, monkeypatch):
+    from shelfwise.operators import assembly
+
+    seen = []
+    monkeypatch.setattr(assembly, "assemble_features", lambda ctx, pairs, cands, **_: seen.append(cands) or assembly.FeatureTable(pairs))
+    assembly.run_feature_assembly(spark, sf0001)
+    assert "Aggregate" not in _plan(seen[0]) and seen[0].count() > 0
