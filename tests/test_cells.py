@@ -50,6 +50,21 @@ def test_cells_keep_the_best_neighbours(spark, monkeypatch):
     assert {(r[0], r[1]) for r in got} == {(a, b) for a, bs in want.items() if a < "c10" for b in bs[:3]}
 
 
+def test_sums_of_similarities_are_formed_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CELL_WEIGHTS", 30)
+    monkeypatch.setattr(similarity, "CELL_ENTITIES", 7)
+    rows, _ = _purchases(spark)
+    rows = {(int(c[1:]), a): n for (c, a), n in rows.items()}
+    df = spark.createDataFrame([(c, a, n) for (c, a), n in rows.items()], "customer_id long, article_id long, purchase_count long")
+    pairs = spark.createDataFrame([(c, a) for c in range(45) for a in (1, 5, 99)], "customer_id long, article_id long")
+    got = {(r.article_id, r.customer_id): r.similarity for r in similarity.cosine_sums(df, "article_id", "customer_id", "purchase_count", pairs).collect()}
+    want = {}
+    for (a, b), s in _cosines(rows, 1).items():
+        for c in (c for c in range(45) if a in (1, 5) and (c, b) in rows):
+            want[a, c] = want.get((a, c), 0) + s
+    assert got == pytest.approx(want, rel=1e-12)
+
+
 def test_text_search_holds_few_scores_at_once():
     import pandas as pd
 
