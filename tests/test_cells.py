@@ -104,3 +104,16 @@ def test_copurchase_scores_are_summed_without_another_shuffle(spark):
     above, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("Generate inline")
     assert "Exchange" not in above
     assert {tuple(r) for r in found.collect()} == {("a", 3, 1.5, 1), ("a", 5, 0.25, 2)}
+
+
+def test_neighbour_scores_move_customers_as_numbers(spark, monkeypatch):
+    from shelfwise.operators import collaborative
+
+    rows, df = _purchases(spark)
+    seen = []
+    counted = collaborative.purchase_counts
+    monkeypatch.setattr(collaborative, "purchase_counts", lambda train: seen.append(dict(train.dtypes)["customer_id"]) or counted(train))
+    pairs = df.select("customer_id", "article_id").unionByName(spark.createDataFrame([("new", 1), (None, 1)], "customer_id string, article_id long"))
+    got = collaborative.item_cf_weighted(pairs, df)
+    assert seen == ["bigint"]
+    assert {(r.customer_id, r.article_id) for r in got.collect()} == {*rows, ("new", 1), (None, 1)}
