@@ -117,3 +117,13 @@ def test_neighbour_scores_move_customers_as_numbers(spark, monkeypatch):
     got = collaborative.item_cf_weighted(pairs, df)
     assert seen == ["bigint"]
     assert {(r.customer_id, r.article_id) for r in got.collect()} == {*rows, ("new", 1), (None, 1)}
+
+
+def test_scores_are_ranked_without_another_shuffle(spark):
+    from shelfwise.operators.metrics import top_k_lists, valid_scores
+
+    # Made-up scores; the first row was exported twice.
+    rows = [("m", "a", 1, 0.5), ("m", "a", 1, 0.5), ("m", "a", 2, 0.9), ("n", "a", 1, None), ("n", "b", 3, float("nan")), ("n", "b", 4, 0.1)]
+    lists = top_k_lists(valid_scores(spark.createDataFrame(rows, "model string, customer_id string, article_id long, pred_score double")))
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.model, r.customer_id, r.article_id, r["rank"]) for r in lists.collect()} == {("m", "a", 2, 1), ("m", "a", 1, 2), ("n", "b", 4, 1)}
