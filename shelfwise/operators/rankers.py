@@ -89,8 +89,9 @@ def reranker_data(
     stopping and for the test keep their full candidate pools, and their truth holds
     every later purchase, candidate or not.
     """
-    pairs = pairs if pairs is not None else candidate_pairs(ctx.model_scores)
-    labeled = label_candidates(pairs, ctx.purchases, ctx.horizon)
+    # Features, labels and splits read both many times.
+    pairs = cut_lineage(pairs if pairs is not None else candidate_pairs(ctx.model_scores))
+    labeled = cut_lineage(label_candidates(pairs, ctx.purchases, ctx.horizon))
     ft = assemble_features(ctx, pairs, with_images=with_images)
     cols = numeric_feature_columns(ft)
     table = ft.table.join(labeled.select(*KEYS, "label", "user_type"), KEYS)
