@@ -318,3 +318,16 @@ def test_feature_table_keeps_the_text_score(spark):
     built = assemble_features(ctx, candidates.select(*KEYS), candidates)
     assert "text_similarity_score" in built.groups["candidate"]
     assert {r.text_similarity_score for r in built.table.select("text_similarity_score").collect()} == {0.25}
+
+
+def test_feature_table_passes_over_the_purchases_once(spark):
+    """Every feature group reads a stored copy, and customers keep their ids."""
+    from shelfwise.operators.assembly import KEYS, assemble_features
+
+    ctx = JobContext(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    bought = ctx.train.select(*KEYS).distinct().limit(20).collect()
+    pairs = spark.createDataFrame([*bought, ("made-up customer", bought[0].article_id), (None, bought[0].article_id)], "customer_id string, article_id long")
+    table = assemble_features(ctx, pairs).table
+    assert not [f for f in table.inputFiles() if "purchases" in f]
+    found = {(r.customer_id, r.article_id): (r.has_purchased_item, r.user_n_purchases > 0) for r in table.collect()}
+    assert found == {tuple(r): (1, True) for r in bought} | {(c, bought[0].article_id): (0, False) for c in ("made-up customer", None)}
