@@ -331,3 +331,20 @@ def test_feature_table_passes_over_the_purchases_once(spark):
     assert not [f for f in table.inputFiles() if "purchases" in f]
     found = {(r.customer_id, r.article_id): (r.has_purchased_item, r.user_n_purchases > 0) for r in table.collect()}
     assert found == {tuple(r): (1, True) for r in bought} | {(c, bought[0].article_id): (0, False) for c in ("made-up customer", None)}
+
+
+def test_semantic_diversity_moves_vectors_once(spark):
+    """Made-up unit vectors: one customer buys the same two articles many times."""
+    from shelfwise.operators.text import semantic_diversity
+
+    angles = {k: 0.3 * k for k in range(5)}
+    items = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in angles.items()], "article_id long, vector array<double>")
+    bought = {"few": [0, 1, 4], "often": [0, 3] * 100, "distinct": list(range(5)) * 20, "one": [2], "unknown": [9, 9]}
+    train = spark.createDataFrame([(c, a) for c, own in bought.items() for a in own], "customer_id string, article_id long")
+    found = semantic_diversity(train, items, 2)
+    got = {r.customer_id: (r.semantic_diversity, r.semantic_range) for r in found.collect()}
+    for customer, own in bought.items():
+        cosines = [np.cos(angles[a] - angles[b]) for i, a in enumerate(own) for b in own[:i] if a in angles]
+        want = (1 - np.mean(cosines), max(cosines) - min(cosines)) if cosines else (0, 0)
+        assert np.allclose(got[customer], want, atol=1e-8), customer
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
